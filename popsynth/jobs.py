@@ -20,8 +20,12 @@ from popsynth.operators.lookup import (bracket_arrays, checked_broadcast,
                                        first_holding, literal_brackets)
 from popsynth.plans import fit
 from popsynth.schemas import OPTIONAL_SCHEMAS, REQUEST_SCHEMA
-from popsynth.sources.landing import (landed_housing, landed_persons,
-                                      read_housing, read_persons)
+from popsynth.functions.draws import keyed_uniform
+from popsynth.operators.sampling import impute_age, impute_amount
+from popsynth.sources.landing import (land_housing_batch, land_person_batch,
+                                      landed_housing, landed_persons,
+                                      read_housing, read_landed_housing,
+                                      read_landed_persons, read_persons)
 from popsynth.sources import wages as wage_sources
 
 
@@ -204,3 +208,110 @@ def land_wage_sheet(spark, data_dir):
 
 def select_state_wages(spark, data_dir, codes=None):
     return wage_sources.state_wages(wage_sheet(spark, data_dir), codes)
+
+
+# --- landing ---------------------------------------------------------------------
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    import uuid
+    from popsynth.session import shared_dir
+    return f"{shared_dir(spark)}/popsynth-runs/{name}-{uuid.uuid4().hex}"
+
+
+def land_housing_units(spark, data_dir):
+    """Land the raw housing rows into a vintage-partitioned table (with a
+    quarantine beside it) and read the landed table back."""
+    root = _run_folder(spark, "land-housing")
+    land_housing_batch(read_housing(spark, table_path(data_dir, "housing_units")),
+                       f"{root}/housing_units", f"{root}/housing_quarantine")
+    return read_landed_housing(spark, f"{root}/housing_units")
+
+
+def land_person_records(spark, data_dir):
+    """Land the housing rows, then the person rows with the orphan report,
+    and read the landed person table back."""
+    root = _run_folder(spark, "land-persons")
+    land_housing_batch(read_housing(spark, table_path(data_dir, "housing_units")),
+                       f"{root}/housing_units", f"{root}/housing_quarantine")
+    land_person_batch(read_persons(spark, table_path(data_dir, "person_records")),
+                      f"{root}/person_records", f"{root}/person_quarantine",
+                      housing_path=f"{root}/housing_units", orphans_path=f"{root}/orphans")
+    return read_landed_persons(spark, f"{root}/person_records")
+
+
+# --- imputing values inside bracket labels ----------------------------------------
+
+PERSON_ID = ["SERIALNO", "SPORDER", "state_code", "year"]
+
+
+def impute_amounts(spark, data_dir):
+    """Each person with interest income: its amount bracket and a whole-dollar
+    amount drawn inside that bracket."""
+    p = persons(spark, data_dir, fit.INTEREST_ROWS)
+    label = fit._bin("INTP", "interest_amount")
+    u = keyed_uniform("impute-amount", *PERSON_ID)
+    return p.select(*PERSON_ID, label.alias("income_bracket")).select(
+        "*", impute_amount(F.col("income_bracket"), u).cast("long").alias("amount"))
+
+
+def impute_ages(spark, data_dir):
+    """Each adult: its employment-table age bracket and a whole age drawn inside it."""
+    p = persons(spark, data_dir, "AGEP >= 18")
+    label = fit._bin("AGEP", "employment_age")
+    u = keyed_uniform("impute-age", *PERSON_ID)
+    u2 = keyed_uniform("impute-age-tail", *PERSON_ID)
+    return p.select(*PERSON_ID, label.alias("age_bracket")).select(
+        "*", impute_age(F.col("age_bracket"), u, u2, plus_mean=10.0).alias("imputed_age"))
+
+
+def impute_child_ages(spark, data_dir):
+    """Each child: its child-age bracket and a whole age drawn inside it."""
+    p = persons(spark, data_dir, "AGEP < 18")
+    label = fit._bin("AGEP", "child_age")
+    u = keyed_uniform("impute-child-age", *PERSON_ID)
+    u2 = keyed_uniform("impute-child-age-tail", *PERSON_ID)
+    return p.select(*PERSON_ID, label.alias("age_bracket")).select(
+        "*", impute_age(F.col("age_bracket"), u, u2, plus_mean=2.0,
+                        bad_label_range=(0, 17)).alias("imputed_age"))
+
+
+# --- approximate medians at scale -------------------------------------------------
+
+# Rank error of the approximate medians, as a fraction of a group's rows.
+MEDIAN_RANK_ERROR = 0.01
+
+
+def approx_amount_medians(spark, data_dir, rank_error: float = MEDIAN_RANK_ERROR):
+    """Per bracket of the four amount tables: an approximate median within
+    ``rank_error`` of the exact middle rank, with exact weight and row count.
+
+    ``percentile_approx`` keeps a fixed-size sketch per group that is merged
+    map-side, so a group holding a third of all rows costs one sketch, not a
+    sort of its rows.
+    """
+    accuracy = int(max(1, round(2.0 / rank_error)))
+    p_ss = persons(spark, data_dir, fit.SOCIAL_SECURITY_ROWS)
+    p_ret = persons(spark, data_dir, fit.RETIREMENT_ROWS)
+    h_tax = housing(spark, data_dir, fit.PROPERTY_TAX_ROWS)
+    h_mrg = housing(spark, data_dir, fit.MORTGAGE_ROWS)
+    parts = [
+        ("social_security", p_ss, fit._bin("AGEP", "social_security_age"),
+         fit.social_security_amount(), "PWGTP"),
+        ("retirement_income", p_ret, fit._bin("AGEP", "retirement_age"), F.col("RETP"), "PWGTP"),
+        ("property_taxes", h_tax, fit._bin("HINCP", "housing_income"), F.col("TAXAMT"), "WGTP"),
+        ("mortgage_interest", h_mrg, fit._bin("HINCP", "housing_income"),
+         fit.mortgage_amount(), "WGTP"),
+    ]
+    out = None
+    for name, df, bracket, amount, weight in parts:
+        d = df.select("state_code", "year", bracket.alias("bracket"),
+                      amount.cast("double").alias("_amount"), F.col(weight).alias("_w"))
+        d = d.where(F.col("bracket").isNotNull() & F.col("_amount").isNotNull())
+        g = d.groupBy("state_code", "year", "bracket").agg(
+            F.percentile_approx("_amount", 0.5, accuracy).cast("double").alias("approx_median"),
+            F.sum("_w").cast("long").alias("weight"),
+            F.count(F.lit(1)).cast("long").alias("row_count"))
+        g = g.select(F.lit(name).alias("table_name"), "state_code", "year", "bracket",
+                     "approx_median", "weight", "row_count")
+        out = g if out is None else out.unionByName(g)
+    return out

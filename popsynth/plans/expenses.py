@@ -32,7 +32,7 @@ def total_income() -> Column:
     return sum((F.coalesce(F.col(c), F.lit(0)) for c in INCOME_COLUMNS), F.lit(0)).cast("long")
 
 
-# --- person-level: X7, X8, X9 and tuition costs ----------------------------------
+# --- person-level: student loans, educator expenses, IRA and tuition costs ---
 
 def assign_student_loan(people: DataFrame) -> DataFrame:
     """Student loan interest for some adults aged 22-50 by education and age."""
@@ -122,7 +122,7 @@ def household_profile(members: DataFrame) -> DataFrame:
     )
 
 
-# --- X1 home ownership --------------------------------------------------------------
+# --- home ownership --------------------------------------------------------------
 
 def _left_closed_age(age: Column) -> Column:
     return (F.when(age < 25, F.lit("<25")).when(age < 35, F.lit("25-34"))
@@ -191,7 +191,7 @@ def assign_homeownership(hh: DataFrame, dists: Distributions) -> DataFrame:
     return h.withColumn("is_owner", owner).drop("_own_map")
 
 
-# --- X2, X3 property tax and mortgage interest -------------------------------------
+# --- property tax and mortgage interest -------------------------------------
 
 def _income_bracket_mean(hh: DataFrame, table: DataFrame | None, out: str) -> DataFrame:
     """``out`` = mean_amount of the table's bracket for the household income
@@ -262,7 +262,7 @@ def _present_flag(df: DataFrame, dists: Distributions, name: str, flag: str) ->
         flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-# --- X4 state tax -------------------------------------------------------------------
+# --- state tax -------------------------------------------------------------------
 
 def progressive_tax(income: Column, joint: Column) -> Column:
     """Sum over bands of rate x the part of income inside the band, truncated."""
@@ -284,7 +284,7 @@ def assign_state_tax(hh: DataFrame) -> DataFrame:
                          progressive_tax(F.col("total_household_income"), joint))
 
 
-# --- X5, X6, X10, X11 ---------------------------------------------------------------
+# --- medical, charity, child care and tuition ---------------------------------
 
 def assign_medical(hh: DataFrame) -> DataFrame:
     prob = (F.lit(.10) + F.when(F.col("any_senior"), .25).otherwise(0.0)
@@ -346,7 +346,10 @@ def build_expenses(hh: DataFrame, members: DataFrame, dists: Distributions,
     """Households with every expense and total, and members with their deductions."""
     rec = stages if stages is not None else {}
     m = rec.setdefault("person_expenses", person_expenses(members))
-    h = hh.join(household_profile(m), "household_id", "left")
+    profile = household_profile(m)
+    # Counts come from the members themselves (an adult child counts as an adult).
+    h = hh.drop(*[c for c in profile.columns if c != "household_id" and c in hh.columns])
+    h = h.join(profile, "household_id", "left")
     h = rec.setdefault("homeownership", assign_homeownership(h, dists))
     h = rec.setdefault("property_tax", assign_property_tax(h, dists))
     h = rec.setdefault("mortgage_interest", assign_mortgage_interest(h, dists))

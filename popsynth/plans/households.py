@@ -52,7 +52,7 @@ def pattern_meta(col: str, pattern: Column) -> Column:
     return F.coalesce(F.try_element_at(m, pattern), F.lit(field(PATTERNS["other"])))
 
 
-# --- H1: draw households ------------------------------------------------------
+# --- draw households ------------------------------------------------------
 
 def pattern_cdfs(patterns: DataFrame) -> DataFrame:
     """Pattern CDFs per (vintage, filter): all patterns, one complexity, one pattern.
@@ -106,7 +106,13 @@ def draw_households(requests: DataFrame, dists: Distributions) -> tuple[DataFram
                        .when(F.col("filter_kind") == "pattern", F.lit("unknown_pattern"))
                        .otherwise(F.lit("no_pattern_for_complexity")))
            .drop("_has", "filter_kind", "filter_value"))
-    hh = ok.select("*", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("position"))
+    if "_chunk" in bad.columns:
+        bad = bad.where(F.col("_chunk") == 0).drop("_chunk", "_pos_lo", "_pos_hi")
+    if "_pos_lo" in ok.columns:
+        lo, hi = F.col("_pos_lo"), F.col("_pos_hi")
+    else:
+        lo, hi = F.lit(0), F.col("count") - 1
+    hh = ok.select("*", F.explode(F.sequence(lo, hi)).alias("position"))
     hh = hh.withColumns({
         "household_id": F.format_string("%d-%d", F.col("request_id"), F.col("position")),
         "draw_key": F.concat_ws("|", F.col("seed").cast("string"), "state_code",
@@ -131,7 +137,7 @@ def with_pattern_metadata(hh: DataFrame) -> DataFrame:
     })
 
 
-# --- H2: adults ---------------------------------------------------------------
+# --- adults ---------------------------------------------------------------
 
 def _flag_present(df: DataFrame, dists: Distributions, name: str, flag: str) -> DataFrame:
     present = dists.present(name)
@@ -196,7 +202,7 @@ def expand_adults(hh: DataFrame) -> DataFrame:
         F.posexplode(adult_roles()).alias("member_idx", "relationship"))
 
 
-# --- H3: householder age ------------------------------------------------------
+# --- householder age ------------------------------------------------------
 
 def _overlaps(lo: Column, hi: Column, amin: Column, amax: Column) -> Column:
     return F.coalesce((lo <= amax) & (hi >= amin), F.lit(True))
@@ -235,7 +241,7 @@ def assign_householder_age(hh: DataFrame, dists: Distributions) -> DataFrame:
     return j.withColumn("hh_age", age.cast("int")).drop("_hacdf", "_hacdf_total")
 
 
-# --- H6 (householder part): householder sex ----------------------------------
+# --- householder sex ----------------------------------
 
 COUPLE_PATTERNS = ("married_couple_no_children", "married_couple_with_children",
                    "blended_family", "unmarried_partners")
@@ -269,7 +275,7 @@ def assign_householder_sex(hh: DataFrame, dists: Distributions) -> DataFrame:
     return j.withColumn("hh_sex", sex).drop("_hcs", "_hcs_total", "_ctype")
 
 
-# --- H4, H5: other adults' ages -------------------------------------------------
+# --- other adults' ages -------------------------------------------------
 
 def gap_from_label(label: Column, ua: Column, ub: Column) -> Column:
     """An age gap drawn inside a gap label; unreadable labels give 0."""
@@ -325,7 +331,7 @@ def assign_adult_ages(adults: DataFrame, dists: Distributions) -> DataFrame:
         "_has_gaps", "_gap_label", "_gacdf", "_gacdf_total")
 
 
-# --- H6: sex -------------------------------------------------------------------
+# --- sex -------------------------------------------------------------------
 
 def assign_adult_sex(adults: DataFrame, dists: Distributions) -> DataFrame:
     """``sex``: the householder's drawn sex; a spouse (married) or partner
@@ -365,7 +371,7 @@ def with_table_bracket(df: DataFrame, dist: DataFrame | None, on: dict[str, str]
     return j.withColumn(out, first_holding(F.col(name), age.cast("double"))).drop(name)
 
 
-# --- H7, H8: race and Hispanic origin ---------------------------------------------
+# --- race and Hispanic origin ---------------------------------------------
 
 def assign_race(people: DataFrame, dists: Distributions) -> DataFrame:
     """``race`` by age bracket from race_by_age, else race_distribution, else white."""
@@ -399,7 +405,7 @@ def assign_hispanic_origin(people: DataFrame, dists: Distributions) -> DataFrame
     return p.withColumn("hispanic_origin", flag).drop("_hb", "_ho")
 
 
-# --- H9, H10, H11: employment, education, disability ---------------------------------
+# --- employment, education, disability ---------------------------------
 
 def _choice(uc: Column, options: list[tuple[str, float]]) -> Column:
     expr, acc = None, 0.0
@@ -465,7 +471,7 @@ def assign_disability(people: DataFrame, dists: Distributions) -> DataFrame:
     return p.withColumn("has_disability", bernoulli(u("disability"), prob)).drop("_sb", "_rate")
 
 
-# --- H12: occupation ---------------------------------------------------------------
+# --- occupation ---------------------------------------------------------------
 
 def assign_occupation(people: DataFrame, dists: Distributions) -> DataFrame:
     """``occupation_code``/``occupation_title`` for employed adults: a major group

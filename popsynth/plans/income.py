@@ -56,7 +56,7 @@ def major_group(code: Column) -> Column:
     return F.substring(F.regexp_replace(code, "-", ""), 1, 2)
 
 
-# --- N1 wages, N3 unemployment ---------------------------------------------------
+# --- wages, unemployment ---------------------------------------------------
 
 def age_multiplier(age: Column) -> Column:
     """Default wage multiplier by age."""
@@ -117,7 +117,7 @@ def assign_unemployment(people: DataFrame) -> DataFrame:
                              .otherwise(F.col("wage_income")).cast("long"))
 
 
-# --- N2 self-employment ---------------------------------------------------------
+# --- self-employment ---------------------------------------------------------
 
 def assign_self_employment(people: DataFrame) -> DataFrame:
     """Self-employment income for some employed adults, chance by major group."""
@@ -133,7 +133,7 @@ def assign_self_employment(people: DataFrame) -> DataFrame:
     return people.withColumn("self_employment_income", se.cast("long"))
 
 
-# --- N4 Social Security, N5 retirement ---------------------------------------------
+# --- Social Security, retirement ---------------------------------------------
 
 def _bracket_mean(df: DataFrame, dists: Distributions, name: str, out: str) -> DataFrame:
     """``out`` = mean_amount of the table's first bracket holding the age."""
@@ -181,7 +181,7 @@ def assign_retirement(people: DataFrame, dists: Distributions) -> DataFrame:
     return p.withColumn("retirement_income", amount.cast("long")).drop("_has_t6", "_ret_mean")
 
 
-# --- N6 investment ------------------------------------------------------------------
+# --- investment ------------------------------------------------------------------
 
 def assign_investment(people: DataFrame, dists: Distributions) -> DataFrame:
     """Interest and dividend income, likelier with age and current income."""
@@ -223,7 +223,7 @@ def assign_investment(people: DataFrame, dists: Distributions) -> DataFrame:
     }).drop("_has_t7", "_inv_label")
 
 
-# --- N7 other income ----------------------------------------------------------------
+# --- other income ----------------------------------------------------------------
 
 def assign_other_income(people: DataFrame, dists: Distributions) -> DataFrame:
     """About 8% of adults get other income from the fitted table's first row."""
@@ -249,7 +249,7 @@ def assign_other_income(people: DataFrame, dists: Distributions) -> DataFrame:
     return p.withColumn("other_income", value.cast("long")).drop("_oi_mean", "_has_t13")
 
 
-# --- N8 teen wages ------------------------------------------------------------------
+# --- teen wages ------------------------------------------------------------------
 
 def assign_teen_wages(people: DataFrame) -> DataFrame:
     """Employed children aged 16-17 earn U[5,000, 15,000); other children 0."""
@@ -269,7 +269,7 @@ def zero_child_income(people: DataFrame) -> DataFrame:
                                for c in cols})
 
 
-# --- N9 public assistance -------------------------------------------------------------
+# --- public assistance -------------------------------------------------------------
 
 def poverty_line(size: Column) -> Column:
     return F.lit(14580) + F.lit(5140) * (size - 1)

@@ -34,9 +34,18 @@ class Population:
 
 
 def _chunked(requests: DataFrame) -> DataFrame:
-    """Split each request into chunks of at most CHUNK households."""
+    """Split each request into chunks of at most CHUNK household positions.
+
+    Chunk ``k`` covers positions ``[k * CHUNK, min(count, (k + 1) * CHUNK))``;
+    spreading the chunks over tasks keeps a request for millions of
+    households from being exploded by one task.
+    """
     n_chunks = F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(CHUNK)).cast("int"))
     r = requests.select("*", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
+    r = r.withColumns({
+        "_pos_lo": F.col("_chunk") * F.lit(CHUNK),
+        "_pos_hi": F.least(F.col("count"), (F.col("_chunk") + 1) * F.lit(CHUNK)) - 1,
+    })
     return r.repartition("request_id", "_chunk")
 
 

@@ -152,11 +152,15 @@ def write_orphans(spark: SparkSession, person_path: str, housing_path: str,
 
 
 def read_landed_housing(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(HOUSING_SCHEMA).parquet(table_path)
+    """The landed housing table, columns in declared order."""
+    return spark.read.schema(HOUSING_SCHEMA).parquet(table_path).select(
+        *HOUSING_SCHEMA.fieldNames())
 
 
 def read_landed_persons(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(PERSON_SCHEMA).parquet(table_path)
+    """The landed person table, columns in declared order."""
+    return spark.read.schema(PERSON_SCHEMA).parquet(table_path).select(
+        *PERSON_SCHEMA.fieldNames())
 
 
 def start_landing_stream(spark: SparkSession, source_dir: str, kind: str,
