@@ -287,3 +287,34 @@ def generate_population(spark, data_dir):
     reqs = population.vintage_requests(dists, counts)
     pop = population.generate(reqs, dists)
     return summary.nest_households(pop.households, pop.persons)
+
+
+def fit_and_generate(spark, data_dir):
+    """End to end: land the raw inputs, fit every vintage, publish the tables,
+    read the published set back and generate households for every servable
+    request from it.  Returns the nested households with their request id."""
+    from popsynth.catalog_jobs import run_folder
+    from popsynth.codebook import FITTED_TABLES, OPTIONAL_INPUTS
+    from popsynth.sources import catalog, landing
+
+    root = run_folder(spark, "fit-and-generate")
+    landing.land_housing_batch(
+        landing.read_housing(spark, jobs.table_path(data_dir, "housing_units")),
+        f"{root}/landed/housing_units", f"{root}/landed/housing_quarantine")
+    landing.land_person_batch(
+        landing.read_persons(spark, jobs.table_path(data_dir, "person_records")),
+        f"{root}/landed/person_records", f"{root}/landed/person_quarantine",
+        housing_path=f"{root}/landed/housing_units", orphans_path=f"{root}/landed/orphans")
+    housing = landing.read_landed_housing(spark, f"{root}/landed/housing_units")
+    persons = landing.read_landed_persons(spark, f"{root}/landed/person_records")
+    optional = {n: jobs.optional_input(spark, data_dir, n) for n in OPTIONAL_INPUTS}
+    optional = {n: (df.dropDuplicates() if df is not None else None)
+                for n, df in optional.items()}
+    fitted = dist_mod.from_inputs(housing, persons, jobs.wage_sheet(spark, data_dir), optional)
+    catalog.publish({n: fitted.get(n) for n in FITTED_TABLES + OPTIONAL_INPUTS},
+                    f"{root}/catalog")
+    published = dist_mod.Distributions(catalog.read_published(spark, f"{root}/catalog"))
+    validated = requests.validate_requests(jobs.requests(spark, data_dir))
+    pop = population.generate(requests.servable_requests(validated), published)
+    nested = summary.nest_households(pop.households, pop.persons)
+    return nested.join(pop.households.select("household_id", "request_id"), "household_id")
