@@ -20,7 +20,7 @@ from popsynth.plans.distributions import Distributions
 from popsynth.plans.expenses import build_expenses
 from popsynth.plans.income import build_income
 from popsynth.plans.summary import person_records
-from popsynth.session import materialize
+from popsynth.session import cut_lineage as checkpoint
 
 CHUNK = 10_000
 
@@ -56,29 +56,33 @@ def draw(requests: DataFrame, dists: Distributions) -> tuple[DataFrame, DataFram
 
 
 def generate(requests: DataFrame, dists: Distributions,
-             cut_lineage: bool = False) -> Population:
+             cut_lineage: bool = True) -> Population:
     """Run every stage for the given servable requests.
 
     ``requests`` has request_id, state_code, year, bls_year, count,
     complexity, pattern and seed (see ``requests.servable_requests``).  With
-    ``cut_lineage`` the adult and member tables are written to the shared
-    folder between stages, which keeps plans small on very long runs.
+    ``cut_lineage`` (the default) the household, adult and member tables are
+    checkpointed to the shared folder between phases: each phase then runs
+    as a short plan whose tasks hold few operators at once, and a lost
+    executor only repeats the current phase.
     """
     stages: dict[str, DataFrame] = {}
     hh, rejects = draw(requests, dists)
     stages["households"] = hh
     hh, adults = adult_stages.build_adults(hh, dists, stages)
     if cut_lineage:
-        adults = materialize(adults, "adults")
+        hh, adults = checkpoint(hh), checkpoint(adults)
     hh, children = child_stages.build_children(hh, adults, dists, stages)
     members = adults.unionByName(children)
     stages["members"] = members
     members = build_income(members, dists, stages)
     if cut_lineage:
-        members = materialize(members, "members")
+        hh, members = checkpoint(hh), checkpoint(members)
     households, members = build_expenses(hh, members, dists, stages)
     persons = person_records(members)
     households = households.withColumnRenamed("state_code", "state")
+    if cut_lineage:
+        households, persons = checkpoint(households), checkpoint(persons)
     return Population(households, persons, rejects, stages)
 
 
