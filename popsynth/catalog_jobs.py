@@ -9,6 +9,7 @@ what was written, so it shows what a reader of the catalog sees.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,17 +107,21 @@ def load_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_copy_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every fitted table as copy text with its table definition; returns
-    (table_name, path, lines) read back from the written text."""
+    (table_name, path, lines) read back from the written text.  The tables
+    are independent, so their writes are submitted from a few driver threads."""
     root = run_folder(spark, "copy-text")
-    parts = []
-    for name, df in all_tables(spark, data_dir).items():
-        if df is None or name not in FITTED_TABLES:
-            continue
+    present = [(n, df) for n, df in all_tables(spark, data_dir).items()
+               if df is not None and n in FITTED_TABLES]
+
+    def export(item):
+        name, df = item
         path = f"{root}/{name}"
         write_copy_text(df, name, path)
-        parts.append(spark.read.text(f"{path}/data").agg(F.count(F.lit(1)).alias("lines"))
-                     .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"),
-                             "lines"))
+        return (spark.read.text(f"{path}/data").agg(F.count(F.lit(1)).alias("lines"))
+                .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "lines"))
+
+    with ThreadPoolExecutor(max_workers=catalog.WRITE_THREADS) as pool:
+        parts = list(pool.map(export, present))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,10 @@ DERIVED_TABLES = ("education_occupation_probabilities", "age_income_adjustments"
                   "occupation_self_employment_probability")
 
 
+# Driver threads that submit the table writes of one publish.
+WRITE_THREADS = 6
+
+
 def year_column(name: str) -> str:
     """The year column a table is partitioned on: ``pums_year`` for the
     derived tables, ``year`` for the rest (the wage table's is its wage year)."""
@@ -61,19 +66,23 @@ def write_tables(tables: dict[str, DataFrame | None], root: str, version: str) -
 
     Each table is written by its own job in append mode into a partition no
     reader can see yet, so a failed or repeated write never touches a
-    published version.
+    published version.  The jobs are submitted from a few driver threads:
+    the tables are small and independent, so one job's planning overlaps
+    another's tasks instead of the cluster idling between them.
     """
-    written = []
-    for name, df in tables.items():
-        if df is None:
-            continue
+    present = [(n, df) for n, df in tables.items() if df is not None]
+
+    def write(item):
+        name, df = item
         yc = year_column(name)
         (df.withColumn("version", F.lit(version))
          .repartition("state_code", yc)
          .write.mode("append").partitionBy("state_code", yc, "version")
          .parquet(_data_path(root, name)))
-        written.append(name)
-    return written
+        return name
+
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        return list(pool.map(write, present))
 
 
 def commit(spark: SparkSession, root: str, vintages: DataFrame, version: str) -> None:
