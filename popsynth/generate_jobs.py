@@ -265,9 +265,9 @@ def pattern_catalog(spark, data_dir):
 def generate_from_requests(spark, data_dir):
     """Full nested households for every servable request, with their request id."""
     pop = requested_population(spark, data_dir)
-    nested = summary.nest_households(pop.households, pop.persons)
-    ids = pop.households.select("household_id", "request_id")
-    return nested.join(ids, "household_id", "inner")
+    nested = summary.nest_households(pop.households, pop.persons,
+                                     household_fields=summary.HOUSEHOLD_FIELDS + ["request_id"])
+    return nested.select(*summary.HOUSEHOLD_FIELDS, "members", "request_id")
 
 
 def request_rejects(spark, data_dir):
