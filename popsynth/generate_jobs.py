@@ -278,6 +278,15 @@ def request_rejects(spark, data_dir):
     return invalid.unionByName(unservable)
 
 
+def generation_balance(spark, data_dir):
+    """Fitted against generated pattern shares for every vintage served by
+    requests that leave the pattern free."""
+    validated = requests.validate_requests(jobs.requests(spark, data_dir))
+    return summary.generation_balance(
+        _stage(spark, data_dir, "households"), requests.servable_requests(validated),
+        distributions(spark, data_dir).get("household_patterns"))
+
+
 def generate_population(spark, data_dir):
     """Per vintage, as many synthetic households as the vintage has landed
     housing units, with members, incomes, expenses and deductions."""

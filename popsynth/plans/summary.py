@@ -94,3 +94,33 @@ def pattern_catalog(patterns: DataFrame) -> DataFrame:
         F.array(pattern_meta("children_lo", p).cast("int"),
                 pattern_meta("children_hi", p).cast("int")).alias("expected_children"),
         F.row_number().over(vw.orderBy(F.desc("weight"), "pattern")).alias("rank"))
+
+
+def generation_balance(households: DataFrame, requests: DataFrame,
+                       patterns: DataFrame) -> DataFrame:
+    """Per vintage and pattern: the fitted pattern share next to the share of
+    the households drawn for requests that constrain neither pattern nor
+    complexity, as a check that generation follows its tables.
+
+    ``households`` has request_id, state_code, year and pattern (the drawn
+    households); ``requests`` has request_id, pattern and complexity.  Both
+    sides are grouped to one row per vintage and pattern before they meet,
+    so the join is between small tables.  Patterns fitted but never drawn
+    show 0 households.
+    """
+    free = requests.where(F.col("pattern").isNull() & F.col("complexity").isNull()).select(
+        "request_id")
+    drawn = (households.join(free, "request_id", "left_semi")
+             .groupBy("state_code", "year", "pattern")
+             .agg(F.count(F.lit(1)).alias("generated_households")))
+    vintages = drawn.select("state_code", "year").distinct()
+    fitted = patterns.join(vintages, ["state_code", "year"], "left_semi").select(
+        "state_code", "year", "pattern", F.col("percentage").alias("fitted_percentage"))
+    both = fitted.join(drawn, ["state_code", "year", "pattern"], "full_outer").withColumn(
+        "generated_households", F.coalesce(F.col("generated_households"), F.lit(0)))
+    vw = Window.partitionBy("state_code", "year")
+    gen = share_pct(F.col("generated_households"), F.sum("generated_households").over(vw))
+    return both.select(
+        "state_code", "year", "pattern", "fitted_percentage", "generated_households",
+        gen.alias("generated_percentage"),
+        (gen - F.col("fitted_percentage")).alias("difference"))

@@ -131,3 +131,20 @@ def test_large_request_is_split_without_repeats(spark, dists, vintage, monkeypat
     positions = sorted(x["position"] for x in hh.select("position").collect())
     assert positions == list(range(50))
     assert rejects.count() == 0
+
+
+def test_generation_balance_accounts_for_free_requests(generated, dists, vintage, spark):
+    validated, pop = generated
+    out = summary.generation_balance(pop.stages["households"],
+                                     requests.servable_requests(validated),
+                                     dists.get("household_patterns")).toPandas()
+    state, year = vintage
+    # only request 1 leaves pattern and complexity free: 40 households
+    assert set(zip(out["state_code"], out["year"])) == {(state, year)}
+    assert out["generated_households"].sum() == 40
+    fitted = dists.get("household_patterns").where(
+        (F.col("state_code") == state) & (F.col("year") == year)).toPandas()
+    assert sorted(out.dropna(subset=["fitted_percentage"])["pattern"]) == sorted(fitted["pattern"])
+    assert abs(out["generated_percentage"].sum() - 100.0) < 0.05
+    drawn = out[out["generated_households"] > 0]
+    assert drawn["fitted_percentage"].notna().all()
