@@ -45,9 +45,9 @@ def _builtin_parent_bracket(age: Column) -> Column:
 def _parent_bracket(df: DataFrame, dists: Distributions, age: Column, out: str) -> DataFrame:
     """The children-by-parent-age table's first label holding ``age``, else a
     built-in label (which the child-age table may not share)."""
-    t3 = dists.get("children_by_parent_age")
-    df = with_table_bracket(df, t3, V, "parent_age_bracket", age, "_t3b", "_t3arr")
-    return df.withColumn(out, F.coalesce(F.col("_t3b"), _builtin_parent_bracket(age))).drop("_t3b")
+    kids_table = dists.get("children_by_parent_age")
+    df = with_table_bracket(df, kids_table, V, "parent_age_bracket", age, "_kids_bracket", "_kids_brackets")
+    return df.withColumn(out, F.coalesce(F.col("_kids_bracket"), _builtin_parent_bracket(age))).drop("_kids_bracket")
 
 
 def assign_child_count(hh: DataFrame, profile: DataFrame, dists: Distributions) -> DataFrame:
@@ -56,9 +56,9 @@ def assign_child_count(hh: DataFrame, profile: DataFrame, dists: Distributions)
     h = _parent_bracket(h, dists, F.col("youngest_age"), "_pb")
     lo = pattern_meta("children_lo", F.col("pattern"))
     hi = pattern_meta("children_hi", F.col("pattern"))
-    t3 = dists.get("children_by_parent_age")
-    if t3 is not None:
-        h = weighted_draw(h, t3, {**V, "_pb": "parent_age_bracket"}, ["num_children"], "weight",
+    kids_table = dists.get("children_by_parent_age")
+    if kids_table is not None:
+        h = weighted_draw(h, kids_table, {**V, "_pb": "parent_age_bracket"}, ["num_children"], "weight",
                           u("child_count", None), {"num_children": "_drawn"}, "_cccdf")
     else:
         h = h.withColumn("_drawn", F.lit(None).cast("int"))
@@ -120,9 +120,9 @@ def assign_child_age(children: DataFrame, dists: Distributions) -> DataFrame:
     cap = F.least(F.lit(17), ref_age - F.when(grand, F.lit(28)).otherwise(F.lit(14)))
     c = children.withColumn("_cap", cap)
     c = _parent_bracket(c, dists, ref_age, "_rb")
-    t4 = dists.get("child_age_distributions")
-    if t4 is not None:
-        c = weighted_draw(c, t4, {**V, "_rb": "parent_age_bracket"}, ["child_age_group"],
+    child_age_table = dists.get("child_age_distributions")
+    if child_age_table is not None:
+        c = weighted_draw(c, child_age_table, {**V, "_rb": "parent_age_bracket"}, ["child_age_group"],
                           "weight", u("child_group"), {"child_age_group": "_grp"}, "_cacdf")
     else:
         c = c.withColumn("_grp", F.lit(None).cast("string"))

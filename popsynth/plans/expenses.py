@@ -136,14 +136,14 @@ def _left_closed_income(x: Column) -> Column:
             .when(x < 150000, F.lit("$100-150K")).otherwise(F.lit("$150K+")))
 
 
-def ownership_slices(t10: DataFrame) -> DataFrame:
+def ownership_slices(tenure_table: DataFrame) -> DataFrame:
     """Per vintage, a map from 'age|income' (``*`` for all) to (owner, total) weight.
 
     The four slice levels are one GROUPING SETS aggregate of the tenure table.
     """
     owner = F.when(F.col("tenure").isin("owner_with_mortgage", "owner_free_clear"),
                    F.col("weighted_count")).otherwise(F.lit(0))
-    t = t10.withColumn("_owner", owner)
+    t = tenure_table.withColumn("_owner", owner)
     g = t.groupingSets(
         [["state_code", "year", "age_bracket", "income_bracket"],
          ["state_code", "year", "income_bracket"],
@@ -165,10 +165,10 @@ def ownership_slices(t10: DataFrame) -> DataFrame:
 def assign_homeownership(hh: DataFrame, dists: Distributions) -> DataFrame:
     """``is_owner`` from the first non-empty tenure slice, or fixed rates."""
     age, income = F.col("householder_age"), F.col("total_household_income")
-    t10 = dists.get("homeownership_rates")
+    tenure_table = dists.get("homeownership_rates")
     a, i = _left_closed_age(age), _left_closed_income(income)
-    if t10 is not None:
-        h = join_small(hh, ownership_slices(t10), V)
+    if tenure_table is not None:
+        h = join_small(hh, ownership_slices(tenure_table), V)
         m = F.col("_own_map")
         cell = F.coalesce(F.element_at(m, F.concat_ws("|", a, i)),
                           F.element_at(m, F.concat_ws("|", F.lit("*"), i)),
@@ -186,7 +186,7 @@ def assign_homeownership(hh: DataFrame, dists: Distributions) -> DataFrame:
     hi = F.when(F.col("state_code") == "HI", F.lit(.91)).otherwise(F.lit(1.0))
     est = F.least(F.lit(.90), base * factor * hi)
     prob = F.when(F.col("_own_map").isNotNull() & cell.isNotNull(),
-                  F.coalesce(table_p, F.lit(0.0))).otherwise(est) if t10 is not None else est
+                  F.coalesce(table_p, F.lit(0.0))).otherwise(est) if tenure_table is not None else est
     owner = F.coalesce(F.col("has_householder"), F.lit(False)) & bernoulli(u("owner", None), prob)
     return h.withColumn("is_owner", owner).drop("_own_map")
 
@@ -213,8 +213,8 @@ def _income_bracket_mean(hh: DataFrame, table: DataFrame | None, out: str) -> Da
 
 def assign_property_tax(hh: DataFrame, dists: Distributions) -> DataFrame:
     """``property_taxes`` for owners from the bracket mean, or fixed ranges."""
-    t8 = dists.get("property_taxes")
-    h = _income_bracket_mean(hh, t8, "_pt_mean")
+    tax_table = dists.get("property_taxes")
+    h = _income_bracket_mean(hh, tax_table, "_pt_mean")
     income = F.col("total_household_income")
     with_table = F.when(F.col("_pt_mean").isNull(), uniform_between(u("pt_u", None), 2000, 5000)) \
         .otherwise(F.greatest(F.lit(500), dollars(normal(u("pt_a", None), u("pt_b", None),
@@ -224,18 +224,18 @@ def assign_property_tax(hh: DataFrame, dists: Distributions) -> DataFrame:
                 .when(income < 100000, uniform_between(uu, 2000, 4500))
                 .when(income < 200000, uniform_between(uu, 3500, 7000))
                 .otherwise(uniform_between(uu, 5000, 12000)))
-    amount = with_table if t8 is not None else no_table
-    if t8 is not None:
-        h = _present_flag(h, dists, "property_taxes", "_has_t8")
-        amount = F.when(F.col("_has_t8"), with_table).otherwise(no_table)
+    amount = with_table if tax_table is not None else no_table
+    if tax_table is not None:
+        h = _present_flag(h, dists, "property_taxes", "_has_tax_table")
+        amount = F.when(F.col("_has_tax_table"), with_table).otherwise(no_table)
     out = F.when(F.col("is_owner"), amount).otherwise(F.lit(0)).cast("long")
-    return h.withColumn("property_taxes", out).drop("_pt_mean", "_has_t8")
+    return h.withColumn("property_taxes", out).drop("_pt_mean", "_has_tax_table")
 
 
 def assign_mortgage_interest(hh: DataFrame, dists: Distributions) -> DataFrame:
     """``mortgage_interest`` for owners, fewer among householders 65+."""
-    t9 = dists.get("mortgage_interest")
-    h = _income_bracket_mean(hh, t9, "_mi_mean")
+    mortgage_table = dists.get("mortgage_interest")
+    h = _income_bracket_mean(hh, mortgage_table, "_mi_mean")
     income = F.col("total_household_income")
     uu = u("mi_u", None)
     with_table = F.when(F.col("_mi_mean").isNull(), uniform_between(uu, 5000, 15000)) \
@@ -245,15 +245,15 @@ def assign_mortgage_interest(hh: DataFrame, dists: Distributions) -> DataFrame:
                 .when(income < 100000, uniform_between(uu, 6000, 15000))
                 .when(income < 200000, uniform_between(uu, 10000, 25000))
                 .otherwise(uniform_between(uu, 15000, 35000)))
-    if t9 is not None:
-        h = _present_flag(h, dists, "mortgage_interest", "_has_t9")
-        amount = F.when(F.col("_has_t9"), with_table).otherwise(no_table)
+    if mortgage_table is not None:
+        h = _present_flag(h, dists, "mortgage_interest", "_has_mortgage_table")
+        amount = F.when(F.col("_has_mortgage_table"), with_table).otherwise(no_table)
     else:
         amount = no_table
     paid_off = (F.col("householder_age") >= 65) & bernoulli(u("mi_paid_off", None), 0.40)
     out = F.when(F.col("is_owner") & ~F.coalesce(paid_off, F.lit(False)), amount) \
         .otherwise(F.lit(0)).cast("long")
-    return h.withColumn("mortgage_interest", out).drop("_mi_mean", "_has_t9")
+    return h.withColumn("mortgage_interest", out).drop("_mi_mean", "_has_mortgage_table")
 
 
 def _present_flag(df: DataFrame, dists: Distributions, name: str, flag: str) -> DataFrame:

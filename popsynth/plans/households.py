@@ -156,7 +156,7 @@ def assign_subpattern(hh: DataFrame, dists: Distributions) -> DataFrame:
                        .when(F.col("pattern").isin(*[p for p in PATTERNS if p != "other"]),
                              F.col("expected_adults").cast("long"))
                        .otherwise(uniform_int(u("n_adults", None), 1, 5)).cast("int"))
-    hh = _flag_present(hh, dists, "multigenerational_patterns", "_has_t17")
+    hh = _flag_present(hh, dists, "multigenerational_patterns", "_has_multigen_table")
     mp = dists.get("multigenerational_patterns")
     if mp is not None:
         hh = weighted_draw(hh, mp, V, ["pattern"], "weighted_count", u("subpattern", None),
@@ -164,7 +164,7 @@ def assign_subpattern(hh: DataFrame, dists: Distributions) -> DataFrame:
     else:
         hh = hh.withColumn("_sub", F.lit(None).cast("string"))
     sub = F.when(F.col("pattern") != "multigenerational", F.lit(None).cast("string")) \
-        .when(F.col("_has_t17"), F.col("_sub")).otherwise(F.lit("adult_with_parent"))
+        .when(F.col("_has_multigen_table"), F.col("_sub")).otherwise(F.lit("adult_with_parent"))
     return hh.withColumn("multigenerational_subpattern", sub).drop("_sub")
 
 
@@ -181,15 +181,15 @@ def adult_roles() -> Column:
                          "blended_family"), F.array(F.lit("householder"), F.lit("spouse")))
             .when(p == "unmarried_partners", F.array(F.lit("householder"),
                                                      F.lit("unmarried_partner")))
-            .when((p == "multigenerational") & F.col("_has_t17") &
+            .when((p == "multigenerational") & F.col("_has_multigen_table") &
                   (sub == "grandparent_with_grandchildren"),
                   F.slice(F.array(F.lit("householder"), F.lit("spouse")), 1, n))
-            .when((p == "multigenerational") & F.col("_has_t17") &
+            .when((p == "multigenerational") & F.col("_has_multigen_table") &
                   sub.isin("adult_with_parent", "four_generations"),
                   F.slice(F.when(n >= 3, F.array(F.lit("householder"), F.lit("parent"),
                                                  F.lit("spouse")))
                           .otherwise(F.array(F.lit("householder"), F.lit("parent"))), 1, n))
-            .when((p == "multigenerational") & F.col("_has_t17"), h)
+            .when((p == "multigenerational") & F.col("_has_multigen_table"), h)
             .when(p == "multigenerational", F.concat(h, extra("parent", n - 1)))
             .otherwise(F.concat(h, extra("other_relative", n - 1))))
 
@@ -532,7 +532,7 @@ def build_adults(hh: DataFrame, dists: Distributions,
     adults = rec.setdefault("adult_education", assign_education(adults, dists))
     adults = rec.setdefault("adult_disability", assign_disability(adults, dists))
     adults = rec.setdefault("adults", assign_occupation(adults, dists).select(*ADULT_COLUMNS))
-    return hh.drop("_has_t17"), adults
+    return hh.drop("_has_multigen_table"), adults
 
 
 __all__ = ["draw_households", "build_adults", "pattern_dimension", "u", "LOW"]

@@ -67,8 +67,8 @@ def age_multiplier(age: Column) -> Column:
 def assign_wages(people: DataFrame, dists: Distributions) -> DataFrame:
     """``wage_income`` for employed adults from their occupation's percentiles."""
     wages = dists.get("bls_occupation_wages")
-    p = _present(people, dists, "age_income_adjustments", "_has_t21")
-    p = _present(p, dists, "bls_occupation_wages", "_has_t19")
+    p = _present(people, dists, "age_income_adjustments", "_has_age_adjustment_table")
+    p = _present(p, dists, "bls_occupation_wages", "_has_wage_table")
     pct_cols = ["p10_annual_wage", "p25_annual_wage", "median_annual_wage", "p75_annual_wage",
                 "p90_annual_wage"]
     wkey = {"state_code": "state_code", "bls_year": "year"}
@@ -92,16 +92,16 @@ def assign_wages(people: DataFrame, dists: Distributions) -> DataFrame:
               .when(uw < .7, row["median_annual_wage"]).when(uw < .9, row["p75_annual_wage"])
               .otherwise(row["p90_annual_wage"])) if wages is not None else F.lit(None)
     base = F.when(chosen.isNull() | (chosen <= 0), F.lit(DEFAULT_WAGE)).otherwise(chosen)
-    mult = F.when(F.col("_has_t21"), F.lit(1.0)).otherwise(age_multiplier(F.col("age")))
+    mult = F.when(F.col("_has_age_adjustment_table"), F.lit(1.0)).otherwise(age_multiplier(F.col("age")))
     us = u("wage_senior")
     senior = F.when(F.col("age") >= 65, F.when(us < .55, F.lit(.5)).when(us < .90, F.lit(1.0))
                     .otherwise(F.lit(1.1))).otherwise(F.lit(1.0))
     with_table = dollars(base.cast("double") * mult * senior)
     no_table = dollars(F.lit(float(DEFAULT_WAGE)) * mult)
-    wage = F.when(F.col("_has_t19") & F.col("occupation_code").isNotNull(), with_table) \
+    wage = F.when(F.col("_has_wage_table") & F.col("occupation_code").isNotNull(), with_table) \
         .otherwise(no_table)
     employed = (F.col("employment_status") == "employed") & is_adult()
-    drop = ["_has_t21", "_has_t19", "_exact", "_group_row", "_pgrp"]
+    drop = ["_has_age_adjustment_table", "_has_wage_table", "_exact", "_group_row", "_pgrp"]
     return p.withColumn("wage_income", F.when(employed, F.least(wage, F.lit(WAGE_CAP)))
                         .otherwise(F.lit(0)).cast("long")).drop(*[c for c in drop if c in p.columns])
 
@@ -147,7 +147,7 @@ def _bracket_mean(df: DataFrame, dists: Distributions, name: str, out: str) -> D
 
 def assign_social_security(people: DataFrame, dists: Distributions) -> DataFrame:
     """Social Security for people 62+ or disabled, from the bracket's mean."""
-    p = _present(people, dists, "social_security", "_has_t5")
+    p = _present(people, dists, "social_security", "_has_social_security_table")
     p = _bracket_mean(p, dists, "social_security", "_ss_mean")
     age, dis = F.col("age"), F.coalesce(F.col("has_disability"), F.lit(False))
     drawn = F.greatest(F.lit(0.0), normal(u("ss_a"), u("ss_b"), F.col("_ss_mean"), 0.20))
@@ -157,14 +157,14 @@ def assign_social_security(people: DataFrame, dists: Distributions) -> DataFrame
     no_table = (F.when(dis, uniform_between(u("ss_u"), 12000, 24000))
                 .when(age >= 67, uniform_between(u("ss_u"), 18000, 36000))
                 .otherwise(uniform_between(u("ss_u"), 12000, 28000)))
-    amount = F.when((age >= 62) | dis, F.when(F.col("_has_t5"), with_table).otherwise(no_table)) \
+    amount = F.when((age >= 62) | dis, F.when(F.col("_has_social_security_table"), with_table).otherwise(no_table)) \
         .otherwise(F.lit(0))
-    return p.withColumn("social_security_income", amount.cast("long")).drop("_has_t5", "_ss_mean")
+    return p.withColumn("social_security_income", amount.cast("long")).drop("_has_social_security_table", "_ss_mean")
 
 
 def assign_retirement(people: DataFrame, dists: Distributions) -> DataFrame:
     """Retirement income for some adults 55+, likelier with age and in some groups."""
-    p = _present(people, dists, "retirement_income", "_has_t6")
+    p = _present(people, dists, "retirement_income", "_has_retirement_table")
     p = _bracket_mean(p, dists, "retirement_income", "_ret_mean")
     age = F.col("age")
     prob = F.least(F.lit(.8), F.lit(.10) + F.lit(.04) * (age - 55))
@@ -177,18 +177,18 @@ def assign_retirement(people: DataFrame, dists: Distributions) -> DataFrame:
     no_table = F.when(age >= 70, uniform_between(u("ret_u"), 15000, 60000)) \
         .otherwise(uniform_between(u("ret_u"), 5000, 40000))
     amount = F.when((age >= 55) & bernoulli(u("ret_has"), prob),
-                    F.when(F.col("_has_t6"), with_table).otherwise(no_table)).otherwise(F.lit(0))
-    return p.withColumn("retirement_income", amount.cast("long")).drop("_has_t6", "_ret_mean")
+                    F.when(F.col("_has_retirement_table"), with_table).otherwise(no_table)).otherwise(F.lit(0))
+    return p.withColumn("retirement_income", amount.cast("long")).drop("_has_retirement_table", "_ret_mean")
 
 
 # --- investment ------------------------------------------------------------------
 
 def assign_investment(people: DataFrame, dists: Distributions) -> DataFrame:
     """Interest and dividend income, likelier with age and current income."""
-    t7 = dists.get("interest_and_dividend_income")
-    p = _present(people, dists, "interest_and_dividend_income", "_has_t7")
-    if t7 is not None:
-        p = weighted_draw(p, t7, V, ["income_bracket"], "weight", u("inv_bracket"),
+    investment_table = dists.get("interest_and_dividend_income")
+    p = _present(people, dists, "interest_and_dividend_income", "_has_investment_table")
+    if investment_table is not None:
+        p = weighted_draw(p, investment_table, V, ["income_bracket"], "weight", u("inv_bracket"),
                           {"income_bracket": "_inv_label"}, "_invcdf")
     else:
         p = p.withColumn("_inv_label", F.lit(None).cast("string"))
@@ -214,39 +214,39 @@ def assign_investment(people: DataFrame, dists: Distributions) -> DataFrame:
                         .when(current > 50000, uniform_between(ub, 500, 8000))
                         .otherwise(uniform_between(ub, 100, 3000)))
     gets = is_adult() & bernoulli(u("inv_has"), prob)
-    use_table = F.col("_has_t7") & F.col("_inv_label").isNotNull()
+    use_table = F.col("_has_investment_table") & F.col("_inv_label").isNotNull()
     interest = F.when(gets, F.when(use_table, interest_with).otherwise(interest_without))
     dividend = F.when(gets, F.when(use_table, dividend_with).otherwise(dividend_without))
     return p.withColumns({
         "interest_income": F.coalesce(interest, F.lit(0)).cast("long"),
         "dividend_income": F.coalesce(dividend, F.lit(0)).cast("long"),
-    }).drop("_has_t7", "_inv_label")
+    }).drop("_has_investment_table", "_inv_label")
 
 
 # --- other income ----------------------------------------------------------------
 
 def assign_other_income(people: DataFrame, dists: Distributions) -> DataFrame:
     """About 8% of adults get other income from the fitted table's first row."""
-    t13 = dists.get("other_income_by_employment_status")
-    if t13 is not None:
+    other_income_table = dists.get("other_income_by_employment_status")
+    if other_income_table is not None:
         from popsynth.functions.bins import bracket_ordinal
         from popsynth.codebook import BINS
-        first = t13.groupBy("state_code", "year").agg(F.min_by(
+        first = other_income_table.groupBy("state_code", "year").agg(F.min_by(
             "mean_amount", F.struct("employment_status",
                                     bracket_ordinal("income_bracket",
                                                     BINS["other_income_amount"][1])))
             .alias("_oi_mean"))
         p = join_small(people, first, V)
-        p = _present(p, dists, "other_income_by_employment_status", "_has_t13")
+        p = _present(p, dists, "other_income_by_employment_status", "_has_other_income_table")
     else:
         p = people.withColumns({"_oi_mean": F.lit(None).cast("double"),
-                                "_has_t13": F.lit(False)})
+                                "_has_other_income_table": F.lit(False)})
     drawn = dollars(_clip(normal(u("oi_a"), u("oi_b"), F.col("_oi_mean"), 0.30), 0.0,
                           float(OTHER_INCOME_CAP)))
-    amount = F.when(F.col("_has_t13") & F.col("_oi_mean").isNotNull(), drawn) \
+    amount = F.when(F.col("_has_other_income_table") & F.col("_oi_mean").isNotNull(), drawn) \
         .otherwise(uniform_between(u("oi_u"), 1000, 10000))
     value = F.when(is_adult() & bernoulli(u("oi_has"), 0.08), amount).otherwise(F.lit(0))
-    return p.withColumn("other_income", value.cast("long")).drop("_oi_mean", "_has_t13")
+    return p.withColumn("other_income", value.cast("long")).drop("_oi_mean", "_has_other_income_table")
 
 
 # --- teen wages ------------------------------------------------------------------
@@ -281,10 +281,10 @@ def assign_public_assistance(people: DataFrame, dists: Distributions) -> DataFra
     before = sum((F.coalesce(F.col(c), F.lit(0)) for c in INCOME_COLUMNS[:-1]), F.lit(0))
     p = people.withColumns({"_hh_income": F.sum(before).over(w),
                             "_hh_size": F.count(F.lit(1)).over(w)})
-    t14 = dists.get("public_assistance_income")
-    p = _present(p, dists, "public_assistance_income", "_has_t14")
-    if t14 is not None:
-        p = weighted_draw(p, t14, V, ["mean_amount"], "weighted_count", u("pa_bracket", None),
+    assistance_table = dists.get("public_assistance_income")
+    p = _present(p, dists, "public_assistance_income", "_has_assistance_table")
+    if assistance_table is not None:
+        p = weighted_draw(p, assistance_table, V, ["mean_amount"], "weighted_count", u("pa_bracket", None),
                           {"mean_amount": "_pa_mean"}, "_pacdf", order=["income_bracket"])
     else:
         p = p.withColumn("_pa_mean", F.lit(None).cast("double"))
@@ -294,11 +294,11 @@ def assign_public_assistance(people: DataFrame, dists: Distributions) -> DataFra
                           float(ASSISTANCE_CAP)))
     no_table = F.when(F.col("_hh_income") < line, uniform_between(u("pa_u", None), 3000, 8000)) \
         .otherwise(uniform_between(u("pa_u", None), 1000, 4000))
-    amount = F.when(F.col("_has_t14") & F.col("_pa_mean").isNotNull(), drawn).otherwise(no_table)
+    amount = F.when(F.col("_has_assistance_table") & F.col("_pa_mean").isNotNull(), drawn).otherwise(no_table)
     is_head = F.col("relationship") == "householder"
     value = F.when(eligible & is_head, amount).otherwise(F.lit(0))
     return p.withColumn("public_assistance_income", value.cast("long")).drop(
-        "_hh_income", "_hh_size", "_has_t14", "_pa_mean")
+        "_hh_income", "_hh_size", "_has_assistance_table", "_pa_mean")
 
 
 def build_income(members: DataFrame, dists: Distributions,
