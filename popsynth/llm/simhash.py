@@ -11,9 +11,10 @@ segment with the bit left out: linked fingerprints then meet under an equal
 key, and the distance of the whole fingerprints is checked.
 
 Only membership in a group is wanted, so crowded keys need not list their
-pairs.  First every fingerprint is compared with the smallest one under its
-key.  After that, only fingerprints under the same key that are still in
-different groups are compared, the smaller groups against the rest.
+pairs.  First, fingerprints with an equal segment are compared with the smallest
+and the largest of them, which gathers the many versions of one text.  After
+that, only links between different groups are looked for, and the members of
+large groups are not compared with each other.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from popsynth.session import materialize
 BITS = 64
 HASH_SEED = 42
 
+#: Different fingerprints in a group from which on it counts as large.
+LARGE = 64
+
 
 def simhash(text: str, shingle: int) -> int:
     """The fingerprint of one text as an unsigned integer."""
@@ -59,55 +63,81 @@ def fingerprints(docs: DataFrame, shingle: int = 4, id_column: str = "doc_id",
     return map_texts(docs, text_column, run, "bits bigint", [id_column]).select("row.*", "bits")
 
 
+def segment_edges(max_distance: int) -> list[tuple[int, int]]:
+    """The segments' first bits and ends: so few that one differs by at most one bit."""
+    count = max_distance // 2 + 1
+    edges = [BITS * k // count for k in range(count + 1)]
+    return list(zip(edges, edges[1:]))
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def whole_masks(max_distance: int) -> list[int]:
+    """The mask of each segment."""
+    return [_signed((1 << high) - (1 << low)) for low, high in segment_edges(max_distance)]
+
+
 def wildcard_masks(max_distance: int) -> list[int]:
-    """For each bit, the mask (signed) of its segment without that bit."""
-    segments = max_distance // 2 + 1
-    edges = [BITS * k // segments for k in range(segments + 1)]
-    masks = [(1 << high) - (1 << low) - (1 << bit)
-             for low, high in zip(edges, edges[1:]) for bit in range(low, high)]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+    """For each bit, the mask of its segment without that bit."""
+    return [_signed((1 << high) - (1 << low) - (1 << bit))
+            for low, high in segment_edges(max_distance) for bit in range(low, high)]
+
 
+def _keyed(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
+    """Each fingerprint once for every mask, with the ``value`` that the mask leaves."""
+    return (fingerprints.withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
+            .withColumn("value", F.col("bits").bitwiseAND(F.col("mask"))))
 
-def _close(a: str, b: str, max_distance: int) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_distance
+
+def _close(a: Column, b: Column, max_distance: int) -> Column:
+    return F.bit_count(a.bitwiseXOR(b)) <= max_distance
+
+
+def _star_links(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Links to the smallest and the largest fingerprint with an equal segment."""
+    keyed = _keyed(distinct, whole_masks(max_distance))
+    ends = (keyed.groupBy("mask", "value").agg(F.min("bits").alias("first"), F.max("bits").alias("last"))
+            .where("first < last"))
+    near = [F.when(_close(F.col("bits"), F.col(end), max_distance), F.col(end)) for end in ("first", "last")]
+    return (keyed.join(ends, ["mask", "value"]).where(F.coalesce(*near).isNotNull())
+            .select("bits", F.explode(F.array(*near)).alias("other")).where("bits != other"))
+
+
+def _links_between(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
+    """Roots of different groups that have linked members under an equal key."""
+    a, b = left.alias("a"), right.alias("b")
+    return (a.join(b, (F.col("a.mask") == F.col("b.mask")) & (F.col("a.value") == F.col("b.value"))
+                   & (F.col("a.root") != F.col("b.root"))
+                   & _close(F.col("a.bits"), F.col("b.bits"), max_distance))
+            .select(F.col("a.root").alias("root"), F.col("b.root").alias("other")))
 
 
 def _groups(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """(bits, root) for each of the distinct fingerprints that has a link."""
-    masks = F.array(*(F.lit(m) for m in wildcard_masks(max_distance)))
-    keyed = (distinct.select("bits", F.posexplode(masks).alias("bit", "mask"))
-             .select("bit", F.col("bits").bitwiseAND(F.col("mask")).alias("value"), "bits"))
-    shared = (keyed.groupBy("bit", "value")
-              .agg(F.min("bits").alias("first"), F.max("bits").alias("last"))
-              .where("first < last").drop("last"))
-    met = materialize(keyed.join(shared, ["bit", "value"]), "met")
-
-    near = connected_components(
-        met.where(F.col("bits") != F.col("first")).where(_close("bits", "first", max_distance))
-        .select("bits", "first"))
-    member = (met.drop("first").join(near, F.col("bits") == F.col("node"), "left")
-              .select("bit", "value", "bits", F.coalesce("root", "bits").alias("root")))
-    # Under each key, the group with most members is compared with, not from.
-    parts = member.groupBy("bit", "value", "root").count()
-    largest = (parts.groupBy("bit", "value")
-               .agg(F.max(F.struct("count", "root"))["root"].alias("largest"),
-                    F.count("*").alias("groups"))
-               .where("groups > 1").drop("groups"))
-    open_keys = materialize(member.join(largest, ["bit", "value"]), "open")
-    fewer = (open_keys.where("root != largest")
-             .select("bit", "value", F.col("bits").alias("other_bits"),
-                     F.col("root").alias("other_root")))
-    late = (open_keys.join(fewer, ["bit", "value"])
-            .where(F.col("root") != F.col("other_root"))
-            .where((F.col("root") == F.col("largest")) | (F.col("root") < F.col("other_root")))
-            .where(_close("bits", "other_bits", max_distance))
-            .select("root", "other_root"))
-    merged = connected_components(late)
+    """(bits, root) for each of the distinct fingerprints; equal roots mean one group."""
+    near = connected_components(_star_links(distinct, max_distance))
+    large = near.groupBy("root").count().where(F.col("count") >= LARGE).select("root", F.lit(True).alias("large"))
+    marked = materialize(
+        distinct.join(near, distinct["bits"] == near["node"], "left")
+        .select("bits", F.coalesce("root", "bits").alias("root")).join(large, "root", "left")
+        .select("bits", "root", F.coalesce("large", F.lit(False)).alias("large")), "marked")
+
+    keyed = _keyed(marked, wildcard_masks(max_distance))
+    crowd = keyed.where("large")
+    late = _links_between(keyed.where("not large"), keyed, max_distance)
+    # Large groups meet each other under few keys.  There, the one with most
+    # members is compared with, not from.
+    key = ["mask", "value"]
+    most = (crowd.groupBy(*key, "root").count().groupBy(*key)
+            .agg(F.max(F.struct("count", "root"))["root"].alias("most"), F.count("*").alias("groups"))
+            .where("groups > 1").drop("groups"))
+    met = materialize(crowd.join(most, key), "met")
+    late = late.union(_links_between(met.where("root != most"), met, max_distance))
 
-    first = near.select(F.col("node").alias("bits"), F.col("root").alias("middle"))
-    up = merged.select(F.col("node").alias("middle"), "root")
-    return (first.join(up, "middle", "left").select("bits", F.coalesce("root", "middle").alias("root"))
-            .union(up.select(F.col("middle").alias("bits"), "root")))
+    merged = connected_components(late)
+    return marked.join(merged, marked["root"] == merged["node"], "left").select(
+        "bits", F.coalesce(merged["root"], marked["root"]).alias("root"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4,
@@ -123,8 +153,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int =
     """
     marked = materialize(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
     distinct = materialize(marked.groupBy("bits").agg(F.min(id_column).alias("least_id")), "distinct")
-    named = distinct.join(_groups(distinct.select("bits"), max_distance), "bits", "left").select(
-        "bits", F.coalesce("root", "bits").alias("root"), "least_id")
+    named = distinct.join(_groups(distinct.select("bits"), max_distance), "bits")
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
     names = materialize(named.join(least, "root").select("bits", "component_id"), "names")
     return marked.join(names, "bits").select(id_column, "bits", "component_id")
