@@ -11,9 +11,8 @@ segment with the bit left out: linked fingerprints then meet under an equal
 key, and the distance of the whole fingerprints is checked.
 
 Only membership in a group is wanted, so crowded keys need not list their
-pairs.  First, fingerprints with an equal segment are compared with the smallest
-and the largest of them, which gathers the many versions of one text.  After
-that, only links between different groups are looked for, and the members of
+pairs.  First, fingerprints with an equal segment are compared with the most
+typical of them, which gathers the many versions of one text.  After that, only links between different groups are looked for, and the members of
 large groups are not compared with each other.
 """
 
@@ -96,13 +95,20 @@ def _close(a: Column, b: Column, max_distance: int) -> Column:
 
 
 def _star_links(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Links to the smallest and the largest fingerprint with an equal segment."""
+    """Links to the most typical of the fingerprints that have an equal segment.
+
+    Typical is what shares its segments with many others.  Among the versions of
+    one text, that is close to the text they come from, and so close to most.
+    """
+    key = ["mask", "value"]
     keyed = _keyed(distinct, whole_masks(max_distance))
-    ends = (keyed.groupBy("mask", "value").agg(F.min("bits").alias("first"), F.max("bits").alias("last"))
-            .where("first < last"))
-    near = [F.when(_close(F.col("bits"), F.col(end), max_distance), F.col(end)) for end in ("first", "last")]
-    return (keyed.join(ends, ["mask", "value"]).where(F.coalesce(*near).isNotNull())
-            .select("bits", F.explode(F.array(*near)).alias("other")).where("bits != other"))
+    shared = keyed.groupBy(*key).count().where("count > 1")
+    met = materialize(keyed.join(shared, key), "shared")
+    sharing = met.groupBy("bits").agg(F.sum("count").alias("weight"))
+    typical = (met.join(sharing, "bits").groupBy(*key)
+               .agg(F.max(F.struct("weight", "bits"))["bits"].alias("typical")))
+    return (met.join(typical, key).where(F.col("bits") != F.col("typical"))
+            .where(_close(F.col("bits"), F.col("typical"), max_distance)).select("bits", "typical"))
 
 
 def _links_between(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
