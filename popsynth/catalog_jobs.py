@@ -97,12 +97,25 @@ def publish_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
         "table_name", "state_code", "year", "version", "rows")
 
 
-def load_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the set and load it back: rows per table and vintage, as a
-    generator loading each vintage would see them."""
+def load_distributions(spark: SparkSession, data_dir: str, state: str | None = None,
+                       year: int | None = None, wage_year: int | None = None) -> DataFrame:
+    """Publish the set, load one vintage of it, and count the rows of each table.
+
+    The state may be in any case, and the wage year defaults to the survey
+    year.  Without a state, the vintage with most housing rows is loaded.
+    Tables that the vintage lacks are left out.
+    """
     root = run_folder(spark, "load")
     catalog.publish(all_tables(spark, data_dir), root)
-    return row_counts(catalog.read_published(spark, root))
+    if state is None or year is None:
+        seen = jobs.housing(spark, data_dir).groupBy("state_code", "year").count()
+        if state is not None:
+            seen = seen.where(F.col("state_code") == state.upper())
+        largest = seen.orderBy(F.desc("count"), "state_code", "year").first()
+        if largest is None:
+            raise ValueError("no landed vintage to load")
+        state, year = largest["state_code"], year or largest["year"]
+    return row_counts(catalog.load_vintage(spark, root, state, year, wage_year))
 
 
 def export_copy_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Runnable generation jobs over the input folder.
 
-Households come from the folder's own request table: every valid request
-whose vintage has data becomes ``count`` households, so the work grows with
-the request table.  Each job returns the columns of one generation stage;
-they all share one lazily built population per (session, folder), whose
-fitted tables are persisted once.
+The stage jobs draw households for every vintage, as many as the vintage has
+landed housing units, and return the columns of one generation stage.  They
+run only the phases that the stage needs.  Requests play a part only in the
+jobs that serve them, and these read the request table anew each time.
 """
 
 from __future__ import annotations
@@ -13,31 +12,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popsynth import jobs
+from popsynth.catalog_jobs import run_folder
+from popsynth.codebook import OPTIONAL_INPUTS
 from popsynth.plans import distributions as dist_mod
 from popsynth.plans import population, requests, summary
 
-_CACHE: dict[tuple, object] = {}
+# Fitted tables and drawn populations of a session, by the state of the input
+# files, so that stage jobs that follow each other share their phases.
+_KEPT: dict[tuple, object] = {}
+
+
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, sizes and times of the survey files: changed inputs are fitted anew."""
+    tables = [spark.read.parquet(jobs.table_path(data_dir, name))
+              for name in ("housing_units", "person_records", "wage_sheet")]
+    tables += [jobs.optional_input(spark, data_dir, name) for name in OPTIONAL_INPUTS]
+    files = []
+    for table in filter(None, tables):
+        files += table.select("_metadata.file_path", "_metadata.file_size",
+                              "_metadata.file_modification_time").distinct().collect()
+    return spark.sparkContext.applicationId, data_dir, tuple(sorted(map(tuple, files)))
 
 
 def distributions(spark: SparkSession, data_dir: str) -> dist_mod.Distributions:
-    key = ("dists", id(spark), data_dir)
-    if key not in _CACHE:
-        _CACHE[key] = dist_mod.from_folder(spark, data_dir)
-    return _CACHE[key]
+    """The fitted tables of the folder's survey."""
+    key = ("fitted", *_input_state(spark, data_dir))
+    if key not in _KEPT:
+        _KEPT[key] = dist_mod.from_folder(spark, data_dir)
+    return _KEPT[key]
 
 
-def requested_population(spark: SparkSession, data_dir: str) -> population.Population:
-    """The population generated for every servable request in ``data_dir``."""
-    key = ("population", id(spark), data_dir)
-    if key not in _CACHE:
-        validated = requests.validate_requests(jobs.requests(spark, data_dir))
-        servable = requests.servable_requests(validated)
-        _CACHE[key] = population.generate(servable, distributions(spark, data_dir))
-    return _CACHE[key]
+def _by_vintage(spark: SparkSession, data_dir: str) -> population.Generation:
+    """As many households per vintage as it has landed housing units."""
+    key = ("drawn", *_input_state(spark, data_dir))
+    if key not in _KEPT:
+        counts = jobs.housing(spark, data_dir).groupBy("state_code", "year").agg(
+            F.count(F.lit(1)).alias("n"))
+        dists = distributions(spark, data_dir)
+        _KEPT[key] = population.Generation(population.vintage_requests(dists, counts), dists)
+    return _KEPT[key]
 
 
 def _stage(spark, data_dir, name):
-    return requested_population(spark, data_dir).stages[name]
+    return _by_vintage(spark, data_dir).stage(name)
+
+
+def serve_requests(spark: SparkSession, data_dir: str) -> population.Generation:
+    """Generation for every valid request that the folder holds now."""
+    validated = requests.validate_requests(jobs.requests(spark, data_dir))
+    return population.Generation(requests.servable_requests(validated),
+                                 distributions(spark, data_dir))
 
 
 ADULT_KEY = ["household_id", "member_idx"]
@@ -55,8 +79,31 @@ def validate_requests(spark, data_dir):
 
 # --- households and adults -------------------------------------------------------
 
-def draw_households(spark, data_dir):
-    hh = _stage(spark, data_dir, "households")
+def draw_households(spark, data_dir, state=None, year=None, count=None, complexity=None,
+                    pattern=None, seed=0):
+    """Households with their patterns, for every vintage or a chosen one.
+
+    Without ``count``, a vintage gets as many as it has landed housing units.
+    A pattern that a vintage lacks, or a complexity that leaves no pattern, is
+    an error.
+    """
+    if (state, year, count, complexity, pattern, seed) == (None, None, None, None, None, 0):
+        hh = _stage(spark, data_dir, "households")
+    else:
+        dists = distributions(spark, data_dir)
+        chosen = population.vintage_requests(
+            dists, None if count else jobs.housing(spark, data_dir).groupBy("state_code", "year").agg(
+                F.count(F.lit(1)).alias("n")), count, seed, complexity, pattern)
+        if state is not None:
+            chosen = chosen.where(F.col("state_code") == state.upper())
+        if year is not None:
+            chosen = chosen.where(F.col("year") == year)
+        drawn = population.Generation(chosen, dists)
+        hh = drawn.stage("households")
+        if chosen.isEmpty():
+            raise ValueError(f"no household patterns for {state} {year}")
+        if refused := drawn.rejects.select("state_code", "year", "reason").first():
+            raise ValueError("cannot draw households for {} {}: {}".format(*refused))
     return hh.select("household_id", F.col("state_code").alias("state"), "year", "pattern",
                      "expected_complexity", "expected_adults", "expected_children_range")
 
@@ -241,21 +288,24 @@ def deduction_totals(spark, data_dir):
 # --- roll-ups ---------------------------------------------------------------------
 
 def person_summary(spark, data_dir):
-    return summary.person_summary(requested_population(spark, data_dir).persons)
+    return summary.person_summary(_by_vintage(spark, data_dir).finished().persons)
 
 
 def household_summary(spark, data_dir):
-    return summary.household_summary(requested_population(spark, data_dir).persons)
+    return summary.household_summary(_by_vintage(spark, data_dir).finished().persons)
 
 
 def nest_households(spark, data_dir):
-    """Nested documents in their compact form (member id, role, age, sex, income)."""
-    pop = requested_population(spark, data_dir)
-    return summary.nest_households(
+    """Write one JSON document per household, in compact form, and read them back."""
+    pop = _by_vintage(spark, data_dir).finished()
+    nested = summary.nest_households(
         pop.households, pop.persons,
         person_fields=["member_idx", "person_id", "relationship", "age", "sex", "total_income"],
         household_fields=["household_id", "state", "year", "pattern", "adult_count",
                           "child_count"])
+    path = f"{run_folder(spark, 'documents')}/households"
+    summary.write_household_documents(nested, path)
+    return spark.read.schema(nested.schema).json(path)
 
 
 def pattern_catalog(spark, data_dir):
@@ -264,7 +314,7 @@ def pattern_catalog(spark, data_dir):
 
 def generate_from_requests(spark, data_dir):
     """Full nested households for every servable request, with their request id."""
-    pop = requested_population(spark, data_dir)
+    pop = serve_requests(spark, data_dir).finished()
     nested = summary.nest_households(pop.households, pop.persons,
                                      household_fields=summary.HOUSEHOLD_FIELDS + ["request_id"])
     return nested.select(*summary.HOUSEHOLD_FIELDS, "members", "request_id")
@@ -274,7 +324,9 @@ def request_rejects(spark, data_dir):
     """Requests that are invalid or cannot be served, with the reason."""
     validated = requests.validate_requests(jobs.requests(spark, data_dir))
     invalid = validated.where(~F.col("valid")).select("request_id", "reason")
-    unservable = requested_population(spark, data_dir).rejects.select("request_id", "reason")
+    served = serve_requests(spark, data_dir)
+    served.stage("households")
+    unservable = served.rejects.select("request_id", "reason")
     return invalid.unionByName(unservable)
 
 
@@ -283,18 +335,14 @@ def generation_balance(spark, data_dir):
     requests that leave the pattern free."""
     validated = requests.validate_requests(jobs.requests(spark, data_dir))
     return summary.generation_balance(
-        _stage(spark, data_dir, "households"), requests.servable_requests(validated),
+        serve_requests(spark, data_dir).stage("households"), requests.servable_requests(validated),
         distributions(spark, data_dir).get("household_patterns"))
 
 
 def generate_population(spark, data_dir):
     """Per vintage, as many synthetic households as the vintage has landed
     housing units, with members, incomes, expenses and deductions."""
-    dists = distributions(spark, data_dir)
-    counts = jobs.housing(spark, data_dir).groupBy("state_code", "year").agg(
-        F.count(F.lit(1)).alias("n"))
-    reqs = population.vintage_requests(dists, counts)
-    pop = population.generate(reqs, dists)
+    pop = _by_vintage(spark, data_dir).finished()
     return summary.nest_households(pop.households, pop.persons)
 
 
@@ -302,8 +350,7 @@ def fit_and_generate(spark, data_dir):
     """End to end: land the raw inputs, fit every vintage, publish the tables,
     read the published set back and generate households for every servable
     request from it.  Returns the nested households with their request id."""
-    from popsynth.catalog_jobs import run_folder
-    from popsynth.codebook import FITTED_TABLES, OPTIONAL_INPUTS
+    from popsynth.codebook import FITTED_TABLES
     from popsynth.sources import catalog, landing
 
     root = run_folder(spark, "fit-and-generate")
@@ -325,5 +372,5 @@ def fit_and_generate(spark, data_dir):
     published = dist_mod.Distributions(catalog.read_published(spark, f"{root}/catalog"))
     validated = requests.validate_requests(jobs.requests(spark, data_dir))
     pop = population.generate(requests.servable_requests(validated), published)
-    nested = summary.nest_households(pop.households, pop.persons)
-    return nested.join(pop.households.select("household_id", "request_id"), "household_id")
+    return summary.nest_households(pop.households, pop.persons,
+                                   household_fields=summary.HOUSEHOLD_FIELDS + ["request_id"])

@@ -15,7 +15,7 @@ from popsynth.codebook import BINS
 from popsynth.functions.bins import bracket_ordinal
 from popsynth.functions.recode import (education_level, employment_label,
                                        sex_label, soc_major)
-from popsynth.operators import survey
+from popsynth.operators import sampling, survey
 from popsynth.operators.lookup import (bracket_arrays, checked_broadcast,
                                        first_holding, literal_brackets)
 from popsynth.plans import fit
@@ -199,11 +199,21 @@ def income_bracket_lookup(spark, data_dir):
                                   fallback_last=True).alias("income_bracket"))
 
 
+def weighted_sample(spark, data_dir, weight="PWGTP", n=None, seed=0):
+    """Persons drawn with replacement by weight; by default as many as there are."""
+    people = persons(spark, data_dir)
+    return sampling.weighted_sample(people, people.count() if n is None else n, weight, seed,
+                                    ["SERIALNO", "SPORDER", "state_code", "year", "PWGTP"])
+
+
 # --- wage sheet ----------------------------------------------------------------
 
 def land_wage_sheet(spark, data_dir):
-    """The wage sheet with every measure parsed to a number."""
-    return wage_sources.land_wage_sheet(wage_sheet(spark, data_dir))
+    """Land the wage sheet, every measure parsed to a number, as a table by year."""
+    path = f"{_run_folder(spark, 'wages')}/wage_sheet"
+    landed = wage_sources.land_wage_sheet(wage_sheet(spark, data_dir))
+    wage_sources.write_landed_wages(landed, path)
+    return spark.read.schema(landed.schema).parquet(path).select(*landed.columns)
 
 
 def select_state_wages(spark, data_dir, codes=None):

@@ -13,11 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from popsynth.functions.draws import dollars, exponential, uniform_int, uniform_range
+from popsynth.functions.draws import (dollars, exponential, keyed_uniform, uniform_int,
+                                      uniform_range)
 from popsynth.operators.lookup import (LOW, age_label_bounds, checked_broadcast,
                                        dollar_label_bounds)
 
 
+#: Blocks of rows in which ``weighted_sample`` sums weights.
+SAMPLE_BLOCKS = 1024
+
+
 def cdf_table(dist: DataFrame, keys: list[str], values: list[str], weight: str,
               order: list[str] | None = None, name: str = "cdf") -> DataFrame:
     """One row per key: ``<name>`` = array of (cumulative weight, values...) and
@@ -77,20 +82,43 @@ def weighted_sample(dist: DataFrame, n: int, weight: str, seed: int = 0,
                     values: list[str] | None = None) -> DataFrame:
     """``n`` rows drawn with replacement in proportion to ``weight``.
 
-    Fails on a table with no positive weight.  Draw ``i`` is fixed by
-    ``seed`` and ``i``, so a larger ``n`` keeps the first draws.
+    Every row owns a stretch of the line from 0 to the total weight, and each
+    draw is a point on it.  The running sums are taken in blocks of hashed rows,
+    and points meet stretches in short cells of the line, so neither gathers
+    the table in one place.  Fails on a table with no positive weight.  Draw
+    ``i`` (from 1) is fixed by ``seed`` and ``i``, so a larger ``n`` keeps the
+    first draws.
     """
     if weight not in dist.columns:
         raise ValueError(f"weight column {weight!r} missing")
     values = values or [c for c in dist.columns if c != weight]
-    cdf = cdf_table(dist.withColumn("_one", F.lit(1)), ["_one"], values, weight, name="_cdf")
-    if cdf.limit(1).count() == 0:
+    rows = (dist.where(F.col(weight) > 0)
+            .select(F.struct(*values).alias("row"), F.col(weight).cast("double").alias("share"))
+            .withColumn("place", F.xxhash64("row"))
+            .withColumn("block", F.pmod("place", F.lit(SAMPLE_BLOCKS))))
+    held = dict(rows.groupBy("block").agg(F.sum("share")).collect())
+    if not held:
         raise ValueError("cannot sample from a table with no positive weight")
-    from popsynth.functions.draws import keyed_uniform
-    draws = dist.sparkSession.range(n).withColumnRenamed("id", "draw").withColumn("_one", F.lit(1))
-    j = draws.join(F.broadcast(cdf), "_one")
-    chosen = pick(F.col("_cdf"), F.col("_cdf_total"), keyed_uniform("sample", F.lit(seed), "draw"))
-    return j.select("draw", *[chosen[v].alias(v) for v in values])
+    starts, total = [], 0.0
+    for block in range(SAMPLE_BLOCKS):
+        starts.append((block, total))
+        total += held.get(block, 0.0)
+    width = total / max(1, n // 8)
+
+    def cell(x: Column) -> Column:
+        return F.floor(x / width)
+
+    before = F.broadcast(dist.sparkSession.createDataFrame(starts, "block long, start double"))
+    order = Window.partitionBy("block").orderBy("place", "row", "share").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    stretches = (rows.join(before, "block").withColumn("high", F.col("start") + F.sum("share").over(order))
+                 .withColumn("low", F.col("high") - F.col("share"))
+                 .select("row", "low", "high", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))).alias("cell")))
+    draws = (dist.sparkSession.range(1, n + 1).withColumnRenamed("id", "draw")
+             .withColumn("point", keyed_uniform("sample", F.lit(seed), "draw") * total)
+             .withColumn("cell", cell(F.col("point"))))
+    return (draws.join(stretches, "cell").where("low <= point and point < high")
+            .select("draw", "row.*"))
 
 
 # --- imputing values inside bracket labels ------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from popsynth.codebook import BINS, JOINT_TAX_PATTERNS, STATE_TAX_SINGLE
 from popsynth.functions.bins import bracket_ordinal
-from popsynth.functions.draws import bernoulli, dollars, exponential, normal
+from popsynth.functions.draws import bernoulli, dollars, exponential, normal, uniform_range
 from popsynth.operators.lookup import bracket_arrays, checked_broadcast, first_holding
 from popsynth.operators.sampling import join_small, uniform_between
 from popsynth.plans.distributions import Distributions
@@ -315,8 +315,8 @@ def assign_charity(hh: DataFrame) -> DataFrame:
 
 def assign_child_care(hh: DataFrame) -> DataFrame:
     n = F.col("young_children")
-    cost = uniform_between(u("child_care", None), 8000, 15000)
-    cost = F.when(n >= 2, dollars(cost * F.lit(0.85))).otherwise(cost)
+    cost = uniform_range(u("child_care", None), 8000, 15000)
+    cost = dollars(F.when(n >= 2, cost * F.lit(0.85)).otherwise(cost))
     total = F.least(cost * n, F.lit(CHILD_CARE_CAP))
     ok = (n > 0) & F.coalesce(F.col("any_employed_adult"), F.lit(False)) & \
         bernoulli(u("child_care_has", None), 0.65)

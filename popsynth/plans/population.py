@@ -9,6 +9,7 @@ chunks before exploding, so no single task expands an unbounded request.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -36,17 +37,19 @@ class Population:
 def _chunked(requests: DataFrame) -> DataFrame:
     """Split each request into chunks of at most CHUNK household positions.
 
-    Chunk ``k`` covers positions ``[k * CHUNK, min(count, (k + 1) * CHUNK))``;
-    spreading the chunks over tasks keeps a request for millions of
-    households from being exploded by one task.
+    Chunk ``k`` covers positions ``[k * CHUNK, min(count, (k + 1) * CHUNK))``.
+    The rows are few and small, but each grows into thousands of households.
+    So they are dealt to as many tasks as there are full chunks of households,
+    a number that adaptive execution leaves as it is.
     """
+    total = requests.agg(F.sum("count")).first()[0] or 0
     n_chunks = F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(CHUNK)).cast("int"))
     r = requests.select("*", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
     r = r.withColumns({
         "_pos_lo": F.col("_chunk") * F.lit(CHUNK),
         "_pos_hi": F.least(F.col("count"), (F.col("_chunk") + 1) * F.lit(CHUNK)) - 1,
     })
-    return r.repartition("request_id", "_chunk")
+    return r.repartition(1 + total // CHUNK, "request_id", "_chunk")
 
 
 def draw(requests: DataFrame, dists: Distributions) -> tuple[DataFrame, DataFrame]:
@@ -55,39 +58,65 @@ def draw(requests: DataFrame, dists: Distributions) -> tuple[DataFrame, DataFram
     return hh.repartition("household_id"), rejects
 
 
-def generate(requests: DataFrame, dists: Distributions,
-             cut_lineage: bool = True) -> Population:
-    """Run every stage for the given servable requests.
+class Generation:
+    """Generates households for servable requests, one phase after the other.
 
     ``requests`` has request_id, state_code, year, bls_year, count,
-    complexity, pattern and seed (see ``requests.servable_requests``).  With
-    ``cut_lineage`` (the default) the household, adult and member tables are
-    checkpointed to the shared folder between phases: each phase then runs
-    as a short plan whose tasks hold few operators at once, and a lost
-    executor only repeats the current phase.
+    complexity, pattern and seed (see ``requests.servable_requests``).  A phase
+    starts only when a table that it makes is asked for.  With ``cut_lineage``
+    (the default) the household and member tables are checkpointed to the
+    shared folder between phases: each phase then runs as a short plan, and a
+    lost executor only repeats the current phase.
     """
-    stages: dict[str, DataFrame] = {}
-    hh, rejects = draw(requests, dists)
-    stages["households"] = hh
-    hh, adults = adult_stages.build_adults(hh, dists, stages)
-    if cut_lineage:
-        hh, adults = checkpoint(hh), checkpoint(adults)
-    hh, children = child_stages.build_children(hh, adults, dists, stages)
-    members = adults.unionByName(children)
-    stages["members"] = members
-    members = build_income(members, dists, stages)
-    if cut_lineage:
-        hh, members = checkpoint(hh), checkpoint(members)
-    households, members = build_expenses(hh, members, dists, stages)
-    persons = person_records(members)
-    households = households.withColumnRenamed("state_code", "state")
-    if cut_lineage:
-        households, persons = checkpoint(households), checkpoint(persons)
-    return Population(households, persons, rejects, stages)
+
+    def __init__(self, requests: DataFrame, dists: Distributions, cut_lineage: bool = True):
+        self.requests, self.dists = requests, dists
+        self.cut = checkpoint if cut_lineage else lambda df: df
+        self.stages: dict[str, DataFrame] = {}
+        self.households = self.persons = self.rejects = None
+        self._phases = self._run()
+
+    def _run(self) -> Iterator[None]:
+        dists, stages = self.dists, self.stages
+        hh, self.rejects = draw(self.requests, dists)
+        stages["households"] = hh
+        yield
+        hh, adults = adult_stages.build_adults(hh, dists, stages)
+        yield
+        hh, adults = self.cut(hh), self.cut(adults)
+        hh, children = child_stages.build_children(hh, adults, dists, stages)
+        members = stages["members"] = adults.unionByName(children)
+        yield
+        members = build_income(members, dists, stages)
+        yield
+        hh, members = self.cut(hh), self.cut(members)
+        households, members = build_expenses(hh, members, dists, stages)
+        yield
+        self.households = self.cut(households.withColumnRenamed("state_code", "state"))
+        self.persons = self.cut(person_records(members))
+
+    def stage(self, name: str) -> DataFrame:
+        """The table of one stage; later phases don't start."""
+        while name not in self.stages:
+            if next(self._phases, self) is self:
+                raise KeyError(name)
+        return self.stages[name]
+
+    def finished(self) -> Population:
+        """The households and persons after all phases."""
+        for _ in self._phases:
+            pass
+        return Population(self.households, self.persons, self.rejects, self.stages)
+
+
+def generate(requests: DataFrame, dists: Distributions, cut_lineage: bool = True) -> Population:
+    """Run every phase for the given servable requests (see ``Generation``)."""
+    return Generation(requests, dists, cut_lineage).finished()
 
 
 def vintage_requests(dists: Distributions, count_by_vintage: DataFrame | None = None,
-                     count: int | None = None, seed: int = 0) -> DataFrame:
+                     count: int | None = None, seed: int = 0, complexity: str | None = None,
+                     pattern: str | None = None) -> DataFrame:
     """One request per vintage with household patterns: ``count`` households,
     or the per-vintage ``n`` of ``count_by_vintage`` (state_code, year, n)."""
     present = dists.present("household_patterns")
@@ -100,5 +129,5 @@ def vintage_requests(dists: Distributions, count_by_vintage: DataFrame | None =
         F.xxhash64(F.lit("vintage"), "state_code", "year").alias("request_id"),
         "state_code", "year", F.col("year").alias("bls_year"),
         F.col("count").cast("int").alias("count"),
-        F.lit(None).cast("string").alias("complexity"), F.lit(None).cast("string").alias("pattern"),
+        F.lit(complexity).cast("string").alias("complexity"), F.lit(pattern).cast("string").alias("pattern"),
         F.lit(seed).cast("long").alias("seed"))
