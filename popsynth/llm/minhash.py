@@ -4,7 +4,9 @@ Every five-word shingle of a text is hashed once.  The hash's high bits choose
 one of 128 bins, and each bin keeps its smallest hash.  A bin that stays empty
 copies a filled one: each bin has its own random order of all bins, the same
 for all texts, and takes the first that is filled (optimal densification).
-Only the four lowest bits of each bin are stored, as one hexadecimal digit.
+Only four bits of each bin are stored, as one hexadecimal digit.  A copy is
+hashed again with its own bin, so that bins which copy the same hash store
+different bits: else short texts would agree everywhere by chance.
 
 Two fingerprints agree in a bin as often as the texts share shingles, and in
 one of sixteen cases by chance; ``likeness`` corrects for the latter.
@@ -45,7 +47,7 @@ def with_fingerprint(docs: DataFrame, text_column: str, name: str) -> DataFrame:
 
     def borrowed(k: Column) -> Column:
         ranked = F.transform(least, lambda h: F.xxhash64(k, _bin(h)).bitwiseAND(F.lit(-16))
-                             .bitwiseOR(h.bitwiseAND(F.lit(15))))
+                             .bitwiseOR(F.xxhash64(h, k).bitwiseAND(F.lit(15))))
         return F.array_min(ranked).bitwiseAND(F.lit(15))
 
     every_bin = F.sequence(F.lit(0).cast("bigint"), F.lit(BINS - 1).cast("bigint"))
