@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from popsynth.llm.text import map_texts
 
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class WordEncoder:
@@ -33,18 +33,39 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         self.library = Tokenizer.from_file(tokenizer_file)
         self.packed: dict[bytes, bytes] = {}
+        # A special token parts texts wherever it stands, so new words can go
+        # to the library as one text with such a token between them.
+        special = self.library.get_added_tokens_decoder()
+        self.mark_id, mark = next((i, t) for i, t in special.items() if t.special)
+        self.mark = mark.content.encode()
+        normalizer = self.library.normalizer
+        self.one_case = normalizer is not None and normalizer.normalize_str("Az") == "az"
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        found = self.library.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found[0].ids, "<u4")
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words."""
+        ids = self._ids(self.mark.join(words))
+        marks = np.flatnonzero(ids == self.mark_id)
+        data = ids.tobytes()
+        starts, ends = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
+        self.packed.update((w, data[i:j]) for w, i, j in zip(words, starts, ends, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        packed, split = self.packed, [t.encode().split() for t in texts]
+        packed = self.packed
+        split = [(t.encode().lower() if self.one_case else t.encode()).split() for t in texts]
         if len(packed) >= REMEMBERED:
             packed.clear()
-        new = list({w for words in split for w in words if w not in packed})
+        new = set().union(*split).difference(packed)
+        for word in [w for w in new if self.mark in w]:
+            packed[word] = self._ids(word).tobytes()
+            new.remove(word)
+        new = list(new)
         for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.library.encode_batch_fast([w.decode() for w in part],
-                                                   add_special_tokens=False)
-            packed.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+            self._learn(new[at:at + 10_000])
         return [b"".join(map(packed.__getitem__, words)) for words in split]
 
 
