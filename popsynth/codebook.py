@@ -184,3 +184,19 @@ OPTIONAL_INPUTS = ["race_distribution", "race_by_age", "hispanic_origin_by_age",
 # Request limits.
 REQUEST_YEARS = (2018, 2025)
 MAX_HOUSEHOLDS_PER_REQUEST = 100
+
+
+# Census regions as the project groups states, and its named batches of states.
+REGIONS = {
+    "Pacific": "AK CA HI OR WA",
+    "Mountain": "AZ CO ID MT NV NM UT WY",
+    "Midwest": "IA KS MN MO ND NE SD IL IN MI OH WI",
+    "Northeast": "CT MA ME NH RI VT NJ NY PA",
+    "South": "AR LA OK TX AL KY MS TN DC DE FL GA MD NC SC VA WV",
+}
+STATE_BATCHES = {
+    "small": "HI",
+    "medium": "HI CA TX NY FL",
+    "large": "CA TX FL NY PA IL OH GA NC MI",
+    "full": " ".join(REGIONS.values()),
+}

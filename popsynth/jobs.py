@@ -27,6 +27,8 @@ from popsynth.sources.landing import (land_housing_batch, land_person_batch,
                                       read_housing, read_landed_housing,
                                       read_landed_persons, read_persons)
 from popsynth.sources import wages as wage_sources
+from popsynth.sources.archives import read_archive_table
+from popsynth.sources.workbooks import read_workbooks
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -325,3 +327,37 @@ def approx_amount_medians(spark, data_dir, rank_error: float = MEDIAN_RANK_ERROR
                      "approx_median", "weight", "row_count")
         out = g if out is None else out.unionByName(g)
     return out
+
+
+# --- published archives -----------------------------------------------------------
+
+def read_microdata(spark, data_dir):
+    """Land the housing and person rows of the survey's archives as two tables; returns both."""
+    archives = spark.read.parquet(table_path(data_dir, "survey_archives"))
+    root = _run_folder(spark, "microdata")
+    landed = []
+    for kind in ("housing", "person"):
+        rows = read_archive_table(archives.where(F.col("kind") == kind))
+        rows.write.parquet(f"{root}/{kind}")
+        landed.append(spark.read.schema(rows.schema).parquet(f"{root}/{kind}"))
+    return landed[0].unionByName(landed[1])
+
+
+def read_wage_workbooks(spark, data_dir):
+    """Land the wage rows of the published workbooks as a table; returns it."""
+    rows = read_workbooks(spark.read.parquet(table_path(data_dir, "wage_workbooks")))
+    path = f"{_run_folder(spark, 'workbooks')}/wages"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+# --- checks and profiles ------------------------------------------------------------
+
+def reconcile_microdata(spark, data_dir):
+    """Per vintage, how far housing rows and person rows disagree."""
+    return survey.reconcile(housing(spark, data_dir), persons(spark, data_dir))
+
+
+def area_profiles(spark, data_dir):
+    """Households, owner share and median income of regions and state batches by year."""
+    return survey.area_profiles(housing(spark, data_dir, "TEN between 1 and 4"))

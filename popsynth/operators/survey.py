@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from popsynth.codebook import REGIONS, STATE_BATCHES
 from popsynth.codebook import COUNTED_ROLES
 from popsynth.functions.stats import share_pct
 from popsynth.schemas import UNIT_KEY
@@ -168,3 +169,44 @@ def classify_households(housing: DataFrame, persons: DataFrame) -> DataFrame:
     return (housing.select(*UNIT_KEY, "WGTP", "HHT", "NOC")
             .join(counts, UNIT_KEY, "left")
             .select(*UNIT_KEY, "WGTP", household_pattern().alias("pattern")))
+
+
+def reconcile(housing: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per vintage, counts of housing and person rows that do not fit together.
+
+    Persons are first summed up per unit, so the join has one row per unit on
+    either side.
+    """
+    unit = ["SERIALNO", "state_code", "year"]
+    role = F.col("RELSHIPP")
+    people = persons.groupBy(*unit).agg(
+        F.count("*").alias("members"), F.count_if(role.isin(20, 37, 38)).alias("heads"),
+        F.count_if(role.isin(22, 23, 24) & (F.col("AGEP") < 18)).alias("children"))
+    both = housing.select(*unit, "NP", "NOC", F.lit(True).alias("housed")).join(people, unit, "full")
+    housed, members = F.col("housed").isNotNull(), F.coalesce("members", F.lit(0))
+    return both.groupBy("state_code", "year").agg(
+        F.count("housed").alias("units"), F.sum(members).alias("persons"),
+        F.sum(F.when(housed, 0).otherwise(members)).alias("orphan_persons"),
+        F.count_if(housed & ~F.col("NP").eqNullSafe(members)).alias("size_mismatches"),
+        F.count_if(housed & (members > 0) & (F.col("heads") == 0)).alias("no_householder"),
+        F.count_if(housed & (F.col("NOC") != F.coalesce("children", F.lit(0)))).alias("child_mismatches"))
+
+
+def area_profiles(housing: DataFrame) -> DataFrame:
+    """Households, owner share and median income per area and year.
+
+    Rows are summed per state, year and income before they are counted into
+    each of their areas.
+    """
+    areas = [(kind, name, state) for kind, lists in (("region", REGIONS), ("batch", STATE_BATCHES))
+             for name, states in lists.items() for state in states.split()]
+    places = F.broadcast(housing.sparkSession.createDataFrame(
+        areas, "area_type string, area string, state_code string"))
+    keys = ["area_type", "area", "year"]
+    owned = F.when(F.col("TEN").isin(1, 2), F.col("WGTP")).otherwise(0)
+    summed = (housing.groupBy("state_code", "year", "HINCP")
+              .agg(F.sum("WGTP").alias("weight"), F.sum(owned).alias("owned")).join(places, "state_code"))
+    middle = weighted_median(summed, keys, "HINCP", "weight", "median_income", "_known")
+    share = F.try_divide(100.0 * F.sum("owned"), F.sum("weight"))
+    return (summed.groupBy(*keys).agg(F.sum("weight").alias("households"), share.alias("owner_share"))
+            .join(middle, keys, "left").select(*keys, "households", "owner_share", "median_income"))
