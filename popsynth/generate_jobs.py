@@ -15,7 +15,7 @@ from popsynth import jobs
 from popsynth.catalog_jobs import run_folder
 from popsynth.codebook import OPTIONAL_INPUTS
 from popsynth.plans import distributions as dist_mod
-from popsynth.plans import population, requests, summary
+from popsynth.plans import fidelity, population, requests, summary
 
 # Fitted tables and drawn populations of a session, by the state of the input
 # files, so that stage jobs that follow each other share their phases.
@@ -42,14 +42,16 @@ def distributions(spark: SparkSession, data_dir: str) -> dist_mod.Distributions:
     return _KEPT[key]
 
 
-def _by_vintage(spark: SparkSession, data_dir: str) -> population.Generation:
-    """As many households per vintage as it has landed housing units."""
-    key = ("drawn", *_input_state(spark, data_dir))
+def _by_vintage(spark: SparkSession, data_dir: str, count: int | None = None,
+                seed: int = 0) -> population.Generation:
+    """``count`` households per vintage, or as many as it has landed housing units."""
+    key = ("drawn", count, seed, *_input_state(spark, data_dir))
     if key not in _KEPT:
-        counts = jobs.housing(spark, data_dir).groupBy("state_code", "year").agg(
+        landed = None if count else jobs.housing(spark, data_dir).groupBy("state_code", "year").agg(
             F.count(F.lit(1)).alias("n"))
         dists = distributions(spark, data_dir)
-        _KEPT[key] = population.Generation(population.vintage_requests(dists, counts), dists)
+        _KEPT[key] = population.Generation(
+            population.vintage_requests(dists, landed, count, seed), dists)
     return _KEPT[key]
 
 
@@ -339,6 +341,19 @@ def generation_balance(spark, data_dir):
         distributions(spark, data_dir).get("household_patterns"))
 
 
+def generation_balance_members(spark, data_dir, count=None, seed=0):
+    """Fitted against generated shares of employment, education and tenure."""
+    pop = _by_vintage(spark, data_dir, count, seed).finished()
+    return fidelity.balance_members(pop.households, pop.persons, distributions(spark, data_dir))
+
+
+def income_fidelity(spark, data_dir, count=None, seed=0):
+    """Survey incomes next to those of generated households, by vintage and pattern."""
+    pop = _by_vintage(spark, data_dir, count, seed).finished()
+    return fidelity.income_fidelity(jobs.housing(spark, data_dir), jobs.persons(spark, data_dir),
+                                    pop.households)
+
+
 def generate_population(spark, data_dir):
     """Per vintage, as many synthetic households as the vintage has landed
     housing units, with members, incomes, expenses and deductions."""

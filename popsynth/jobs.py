@@ -18,7 +18,7 @@ from popsynth.functions.recode import (education_level, employment_label,
 from popsynth.operators import sampling, survey
 from popsynth.operators.lookup import (bracket_arrays, checked_broadcast,
                                        first_holding, literal_brackets)
-from popsynth.plans import fit
+from popsynth.plans import fit, revisions
 from popsynth.schemas import OPTIONAL_SCHEMAS, REQUEST_SCHEMA
 from popsynth.functions.draws import keyed_uniform
 from popsynth.operators.sampling import impute_age, impute_amount
@@ -169,6 +169,11 @@ def classify_households(spark, data_dir):
     return survey.classify_households(housing(spark, data_dir), persons(spark, data_dir))
 
 
+def pattern_revisions(spark, data_dir):
+    """Each vintage's pattern shares as they were known at the end of every landing month."""
+    return revisions.pattern_revisions(housing(spark, data_dir), persons(spark, data_dir))
+
+
 def recode_persons(spark, data_dir):
     """Survey codes to the project's labels, one row per person."""
     p = persons(spark, data_dir)

@@ -163,12 +163,12 @@ def household_pattern(hht: Column | None = None, noc: Column | None = None) -> C
             .otherwise(F.lit("single_adult")))
 
 
-def classify_households(housing: DataFrame, persons: DataFrame) -> DataFrame:
-    """Every housing unit with its weight and household pattern."""
+def classify_households(housing: DataFrame, persons: DataFrame, keep=()) -> DataFrame:
+    """Every housing unit with its weight, household pattern and the ``keep`` columns."""
     counts = person_role_counts(persons, (24, 26, 27, 33))
-    return (housing.select(*UNIT_KEY, "WGTP", "HHT", "NOC")
+    return (housing.select(*UNIT_KEY, "WGTP", "HHT", "NOC", *keep)
             .join(counts, UNIT_KEY, "left")
-            .select(*UNIT_KEY, "WGTP", household_pattern().alias("pattern")))
+            .select(*UNIT_KEY, "WGTP", household_pattern().alias("pattern"), *keep))
 
 
 def reconcile(housing: DataFrame, persons: DataFrame) -> DataFrame:

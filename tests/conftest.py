@@ -6,6 +6,7 @@ folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table folders.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -80,6 +81,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
