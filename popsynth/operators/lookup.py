@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 # Bounds used for open-ended brackets.
 LOW = -(10 ** 12)
 HIGH = 10 ** 12
-# Largest number of rows a lookup side may have to be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size of a lookup side to be broadcast, as bytes of JSON text.
+BROADCAST_MAX_BYTES = 256_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only if its rows, arrays included, hold at most ``max_bytes``.
 
     The side is persisted first, so the size check does not compute it a
     second time; above the bound the plain (shuffled) join is used instead.
     """
     df = df.persist()
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def age_label_bounds(label: Column) -> tuple[Column, Column]:
@@ -68,7 +68,7 @@ def dollar_label_bounds(label: Column) -> tuple[Column, Column, Column]:
     s = F.regexp_replace(F.trim(label), r"[$,]", "")
     is_lt = s.startswith("<")
     is_plus = s.endswith("+")
-    lt_num = _dollar_number(F.substring(s, 2, 1000))
+    lt_num = _dollar_number(F.regexp_replace(s, "^<", ""))
     plus_num = _dollar_number(F.regexp_replace(s, r"\+$", ""))
     parts = F.split(s, "-", 2)
     a = _dollar_number(F.get(parts, 0))

@@ -1,8 +1,9 @@
 """The distribution set: fitted tables plus optional priors, for all vintages.
 
-Tables are fitted on first use from landed inputs that are read once and
-persisted, and each fitted table is persisted too: they are small (one row
-per vintage and label), and every generation stage reads several of them.
+Tables are fitted on first use.  The landed inputs are written once, so that
+each table reads only the columns it needs.  Each fitted table is persisted:
+they are small (one row per vintage and label), and every generation stage
+reads several of them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from popsynth.codebook import FITTED_TABLES, OPTIONAL_INPUTS
 from popsynth.plans import fit
+from popsynth.session import materialize
 
 # How each table's vintage columns are named.
 SURVEY_KEYS = {"state_code": "state_code", "year": "year"}
@@ -96,11 +98,8 @@ def fitted_tables(housing: DataFrame, persons: DataFrame,
 
 
 def from_inputs(housing: DataFrame, persons: DataFrame, wage_sheet: DataFrame | None,
-                optional: dict[str, DataFrame | None] | None = None,
-                persist_inputs: bool = True) -> Distributions:
+                optional: dict[str, DataFrame | None] | None = None) -> Distributions:
     """A distribution set fitted lazily from landed inputs."""
-    if persist_inputs:
-        housing, persons = housing.persist(), persons.persist()
     tables: dict = fitted_tables(housing, persons, wage_sheet)
     for name in OPTIONAL_INPUTS:
         tables[name] = (optional or {}).get(name)
@@ -113,7 +112,8 @@ def from_folder(spark: SparkSession, data_dir: str) -> Distributions:
     optional = {n: jobs.optional_input(spark, data_dir, n) for n in OPTIONAL_INPUTS}
     optional = {n: (df.dropDuplicates() if df is not None else None)
                 for n, df in optional.items()}
-    return from_inputs(jobs.housing(spark, data_dir), jobs.persons(spark, data_dir),
+    return from_inputs(materialize(jobs.housing(spark, data_dir), "housing"),
+                       materialize(jobs.persons(spark, data_dir), "persons"),
                        jobs.wage_sheet(spark, data_dir), optional)
 
 

@@ -9,7 +9,7 @@ too.  All randomness is keyed (``draw_key``, ``member_idx``, tag).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from popsynth.codebook import (EDUCATION_TO_OCCUPATION_LEVEL, PATTERNS)
@@ -31,14 +31,6 @@ def u(tag: str, member: Column | str | None = "member_idx") -> Column:
     return keyed_uniform(tag, "draw_key", member)
 
 
-def pattern_dimension(spark: SparkSession) -> DataFrame:
-    """The fixed pattern metadata as a literal table."""
-    rows = [(p, c, a, lo, hi, alo, ahi) for p, (c, a, (lo, hi), (alo, ahi)) in PATTERNS.items()]
-    return spark.createDataFrame(
-        rows, "pattern string, complexity string, expected_adults int, children_lo int, "
-              "children_hi int, age_lo int, age_hi int")
-
-
 def pattern_meta(col: str, pattern: Column) -> Column:
     """Look up one metadata field of a pattern; unknown patterns use ``other``."""
     idx = {"complexity": 0, "expected_adults": 1, "children_lo": 2, "children_hi": 3,
@@ -535,4 +527,4 @@ def build_adults(hh: DataFrame, dists: Distributions,
     return hh.drop("_has_multigen_table"), adults
 
 
-__all__ = ["draw_households", "build_adults", "pattern_dimension", "u", "LOW"]
+__all__ = ["draw_households", "build_adults", "u", "LOW"]

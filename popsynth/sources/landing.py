@@ -87,15 +87,21 @@ def _read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def _append_new(batch: DataFrame, table_path: str, key: list[str], schema,
-                partition_cols: list[str] | None) -> None:
+def _append_new(batch: DataFrame, table_path: str, key: list[str], schema) -> None:
+    """Append rows with new keys; only the batch's own vintages are searched for old ones.
+
+    Rows are gathered by vintage before the write, so a vintage gets few files,
+    while adaptive execution still splits a very large one.
+    """
     existing = _read_existing(batch.sparkSession, table_path, schema)
+    fresh = batch.dropDuplicates(key)
     if existing is not None:
-        batch = batch.join(existing.select(*key), key, "left_anti")
-    writer = batch.select(*schema.fieldNames()).write.mode("append")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(table_path)
+        seen = batch.agg(*(F.collect_set(c).alias(c) for c in VINTAGE_PARTITIONS)).first()
+        for part in VINTAGE_PARTITIONS:
+            existing = existing.where(F.col(part).isin(seen[part]))
+        fresh = fresh.join(existing.select(*key), key, "left_anti")
+    (fresh.select(*schema.fieldNames()).hint("rebalance", *VINTAGE_PARTITIONS)
+     .write.mode("append").partitionBy(*VINTAGE_PARTITIONS).parquet(table_path))
 
 
 def _append_quarantine(bad: DataFrame, path: str, schema) -> None:
@@ -114,8 +120,7 @@ def land_housing_batch(raw: DataFrame, table_path: str, quarantine_path: str) ->
     raw = raw.select(*[F.col(f.name).cast(f.dataType) for f in HOUSING_SCHEMA])
     valid = housing_is_valid()
     _append_quarantine(raw.where(~valid), quarantine_path, HOUSING_SCHEMA)
-    good = raw.where(valid).dropDuplicates(HOUSING_KEY)
-    _append_new(good, table_path, HOUSING_KEY, HOUSING_SCHEMA, VINTAGE_PARTITIONS)
+    _append_new(raw.where(valid), table_path, HOUSING_KEY, HOUSING_SCHEMA)
 
 
 def land_person_batch(raw: DataFrame, table_path: str, quarantine_path: str,
@@ -129,10 +134,9 @@ def land_person_batch(raw: DataFrame, table_path: str, quarantine_path: str,
     raw = raw.select(*[F.col(f.name).cast(f.dataType) for f in PERSON_SCHEMA])
     valid = person_is_valid()
     _append_quarantine(raw.where(~valid), quarantine_path, PERSON_SCHEMA)
-    good = raw.where(valid).dropDuplicates(PERSON_KEY)
-    _append_new(good, table_path, PERSON_KEY, PERSON_SCHEMA, VINTAGE_PARTITIONS)
+    _append_new(raw.where(valid), table_path, PERSON_KEY, PERSON_SCHEMA)
     if housing_path and orphans_path:
-        write_orphans(good.sparkSession, table_path, housing_path, orphans_path)
+        write_orphans(raw.sparkSession, table_path, housing_path, orphans_path)
 
 
 def orphan_units(persons: DataFrame, housing: DataFrame) -> DataFrame:
