@@ -131,8 +131,8 @@ def choose_cutoffs(labelled: DataFrame, stratum: str, limit: float = 0.02,
     for name, table in tables.items():
         best = (0, tuple(0 for _ in shape))
         for setting in product(*map(range, shape)):
-            # A rule at step s rejects texts over s cutoffs or more; step 0 is off.
-            passed = tuple(slice(None) if s == 0 else slice(0, s) for s in setting)
+            # A text over the s-th cutoff is over the stricter ones after it too; step 0 is off.
+            passed = tuple(slice(0, n - s) for n, s in zip(shape, setting))
             bad, good = (int(table[q].sum() - table[q][passed].sum()) for q in (0, 1))
             total = int(table[1].sum())
             if bad > best[0] and total and good <= limit * total and upper_bound(good, total, each) <= limit:

@@ -54,6 +54,22 @@ def test_cutoffs_need_enough_good_labels(spark):
         assert judged.where("base_failed").isEmpty()
 
 
+def test_the_certified_cutoff_is_the_applied_one(spark):
+    """Made-up texts of 150 letters and some symbols, each kind with its label and verdict."""
+    draw = random.Random(4)
+    cases = {
+        "bad texts between two cutoffs": [(2000, 0, 1, True), (60, 11, 0, False)],
+        "good texts with symbols": [(1800, 0, 1, True), (200, 50, 1, True), (60, 75, 0, False)],
+    }
+    for name, kinds in cases.items():
+        made = [(" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(30)) + "$" * symbols, "en", label, kept)
+                for size, symbols, label, kept in kinds for _ in range(size)]
+        rows = spark.createDataFrame([(i, *r) for i, r in enumerate(made)],
+                                     "doc_id long, text string, lang string, quality int, expected boolean")
+        judged = quality.judge_quality(rows.select("doc_id", "text", "lang"), rows.select("doc_id", "quality"))
+        assert judged.join(rows, "doc_id").where("kept != expected").isEmpty(), name
+
+
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     no_labels = spark.createDataFrame([], "doc_id long, quality int")
     judged = quality.judge_quality(odd_docs, no_labels).collect()
