@@ -1,9 +1,9 @@
 """Licence scans of file trees, in DataFrame operations only.
 
-1. Every line of a file, and every paragraph, is compared with short licence
-   notices by the cosine of sparse TF-IDF vectors.  How rare a term is comes
-   from all files.  The best notice above a threshold is the file's own
-   licence.
+1. Licence notices are compared with passages of their own length, wherever
+   these stand in a file, by the cosine of sparse TF-IDF vectors.  So words
+   around a notice do not matter.  How rare a term is comes from all files.
+   The best notice above a threshold is the file's own licence.
 2. A licence file (``LICENSE``, ``COPYING`` and the like) speaks for its
    directory.  A file without a licence of its own inherits that of its nearest
    ancestor directory that has one, found by joins on the paths.
@@ -20,109 +20,187 @@ from pyspark.sql import functions as F
 
 from popsynth.session import materialize
 
-#: Short public notices by which licences are declared, by SPDX identifier.
+#: Wordings of headers and licence files that declare a licence, by SPDX identifier.
 NOTICES = {
-    "MIT": ["Released under the MIT License.",
+    "MIT": ["Released under the MIT License.", "MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                "GNU General Public License Version 2, June 1991",
+                "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                "GNU General Public License Version 3, 29 June 2007",
+                "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999",
+                 "GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007",
+                 "GNU Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007",
+                 "GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License Version 2.0"],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
+                  "licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
+                     "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
+                     "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 
-#: Terms in one compared passage; longer lines are cut into overlapping ones.
-PASSAGE = 48
+
+def _notices() -> list[tuple[str, list[str]]]:
+    """The licence and the terms of each notice, in order."""
+    return [(name, re.findall(TERM, notice.lower())) for name, notices in NOTICES.items() for notice in notices]
 
 
 def notice_terms() -> list[tuple[str, Counter]]:
     """The licence and the term counts of each notice."""
-    return [(name, Counter(re.findall(TERM, notice.lower())))
-            for name, notices in NOTICES.items() for notice in notices]
+    return [(name, Counter(terms)) for name, terms in _notices()]
+
+
+def _naming_terms(name: str, terms: list[str]) -> list[str]:
+    """The terms of a notice that are in the licence's identifier, such as its version.
+
+    However common they are, a passage without them declares another licence.
+    """
+    own = re.findall(TERM, name.lower())
+    return sorted({*own, *(t.removesuffix(".0") for t in own)}.intersection(terms))
+
+
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM), F.lit(0))
 
 
-def term_weights(files: DataFrame, text_column: str = "text") -> dict[str, float]:
-    """The inverse document frequency of every notice term, over all files.
+def term_weights(files: DataFrame, text_column: str = "text") -> tuple[DataFrame, dict[str, float]]:
+    """The inverse document frequency of every term, over all files.
 
-    The key "" holds the weight of a term that no file has; terms outside the
-    notices count as such.  One number per notice term comes to the driver.
+    Returns a table (``term``, ``weight``), and the weights of the notices'
+    terms, which are all that comes to the driver.  There, the key "" holds the
+    weight of a term that no file has.
     """
-    terms = sorted({t for _, counts in notice_terms() for t in counts})
-    found = F.array_intersect(F.regexp_extract_all(F.lower(F.coalesce(files[text_column], F.lit(""))),
-                                                   F.lit(TERM), F.lit(0)), F.array(*map(F.lit, terms)))
-    held = dict(files.select(F.explode(found).alias("term")).groupBy("term").count().collect())
     total = files.count()
-    return {t: log((1 + total) / (1 + held.get(t, 0))) + 1 for t in [*terms, ""]}
+    held = materialize(files.select(F.explode(F.array_distinct(_terms(files[text_column]))).alias("term"))
+                       .groupBy("term").count(), "terms")
+    table = held.select("term", (F.log((1 + total) / (1 + F.col("count"))) + 1).alias("weight"))
+    terms = sorted({t for _, words in _notices() for t in words})
+    unseen = log(1 + total) + 1
+    return table, dict.fromkeys([*terms, ""], unseen) | dict(table.where(F.col("term").isin(terms)).collect())
 
 
-def _telling_terms(weights: dict[str, float], threshold: float) -> list[str]:
-    """Terms of which a passage must hold one to reach the threshold with any notice.
+def _telling_terms(counts: Counter, weights: dict[str, float], threshold: float) -> set[str]:
+    """Terms of which a passage must hold one to reach the threshold with a notice.
 
     Without its heaviest terms, a notice's vector is so short that its cosine
     with anything stays below the threshold.
     """
     out = set()
+    parts = sorted(((n * weights[t]) ** 2, t) for t, n in counts.items())
+    rest, whole = 0.0, sum(p for p, _ in parts)
+    for part, term in parts:
+        rest += part
+        if rest >= threshold ** 2 * whole:
+            out.add(term)
+    return out
+
+
+def _map(pairs: dict) -> Column:
+    return F.create_map(*(x if isinstance(x, Column) else F.lit(x) for pair in pairs.items() for x in pair))
+
+
+def _near_notices(text: Column, weights: dict[str, float], threshold: float) -> Column:
+    """Passages that can reach the threshold, compared with their notices.
+
+    Each has the notice's ``name``, the ``dot`` product with its unit vector,
+    the squared length ``known`` of the passage's terms that notices have, and
+    its ``others``.  A passage begins where the notice would if a telling term
+    stood at its place there.
+    """
+    notices = _notices()
+    places: dict[str, list[Column]] = {}
+    for k, (_, terms) in enumerate(notices):
+        telling = _telling_terms(Counter(terms), weights, threshold)
+        for offset, term in enumerate(terms):
+            if term in telling:
+                places.setdefault(term, []).append(F.struct(F.lit(k).alias("notice"), F.lit(offset).alias("offset")))
+    vectors = []
     for _, counts in notice_terms():
-        parts = sorted(((n * weights[t]) ** 2, t) for t, n in counts.items())
-        rest, whole = 0.0, sum(p for p, _ in parts)
-        for part, term in parts:
-            rest += part
-            if rest >= threshold ** 2 * whole:
-                out.add(term)
-    return sorted(out)
-
-
-def _passages(text: Column) -> Column:
-    """Lines and paragraphs as arrays of terms, none longer than PASSAGE."""
-    units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n")))
-    return F.flatten(F.transform(units, lambda unit: _windows(
-        F.regexp_extract_all(unit, F.lit(TERM), F.lit(0)))))
-
-
-def _windows(terms: Column) -> Column:
-    # The terms are an array's only element, so they are found once per unit.
-    return F.flatten(F.transform(F.array(terms), lambda own: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(own) - PASSAGE // 2, F.lit(1)), F.lit(PASSAGE // 2)),
-        lambda start: F.slice(own, start, F.lit(PASSAGE)))))
-
-
-def own_licences(files: DataFrame, weights: dict[str, float], threshold: float = 0.75,
-                 text_column: str = "text") -> DataFrame:
-    """Add ``own_licence`` and ``own_score`` (the cosine); null without a notice."""
-    text = F.lower(F.coalesce(files[text_column], F.lit("")))
-    telling = rf"\b({'|'.join(re.escape(t) for t in _telling_terms(weights, threshold))})\b"
-    weight = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
-    unseen = weights[""]
-
-    def scored(terms: Column) -> Column:
-        each = F.transform(F.array_distinct(terms), lambda t: F.struct(
-            t.alias("term"), (F.size(F.filter(terms, lambda x: x == t))
-                              * F.coalesce(F.try_element_at(weight, t), F.lit(unseen))).alias("weight")))
-        return F.transform(F.array(each), lambda own: F.array_max(F.array(*(
-            _cosine(own, name, counts, weights) for name, counts in notice_terms()))))[0]
-
-    passages = F.filter(_passages(text), lambda terms: F.arrays_overlap(
-        terms, F.array(*map(F.lit, _telling_terms(weights, threshold)))))
-    best = F.when(text.rlike(telling), F.array_max(F.transform(passages, scored)))
-    found = files.withColumn("own_best", best)
-    sure = F.col("own_best.score") >= threshold
-    return found.select(*files.columns, F.when(sure, F.col("own_best.name")).alias("own_licence"),
-                        F.when(sure, F.col("own_best.score")).alias("own_score"))
-
-
-def _cosine(own: Column, name: str, counts: Counter, weights: dict[str, float]) -> Column:
-    notice = {t: n * weights[t] for t, n in counts.items()}
-    length = sqrt(sum(w * w for w in notice.values()))
-    table = F.create_map(*(F.lit(x) for pair in notice.items() for x in pair))
-    dot = F.aggregate(own, F.lit(0.0), lambda total, t: total + t["weight"] * F.coalesce(
-        F.try_element_at(table, t["term"]), F.lit(0.0)))
-    norm = F.sqrt(F.aggregate(own, F.lit(0.0), lambda total, t: total + t["weight"] * t["weight"]))
-    return F.struct((dot / (norm * length)).alias("score"), F.lit(name).alias("name"))
+        own = {t: n * weights[t] for t, n in counts.items()}
+        length = sqrt(sum(w * w for w in own.values()))
+        vectors.append(_map({t: w / length for t, w in own.items()}))
+    begins, vectors = _map({t: F.array(*found) for t, found in places.items()}), F.array(*vectors)
+    names, sizes = (F.array(*map(F.lit, x)) for x in ([n for n, _ in notices], [len(t) for _, t in notices]))
+    naming = F.array(*(F.array(*map(F.lit, _naming_terms(*x))).cast("array<string>") for x in notices))
+    weight = _map({t: w for t, w in weights.items() if t})
+
+    def passages(own: Column) -> Column:
+        hits = F.filter(F.transform(own, lambda t, i: F.struct(t.alias("term"), i.alias("at"))),
+                        lambda x: x["term"].isin(list(places)))
+        starts = F.array_distinct(F.flatten(F.transform(hits, lambda x: F.transform(
+            F.element_at(begins, x["term"]), lambda p: F.struct(
+                p["notice"].alias("notice"), F.greatest(x["at"] - p["offset"] + 1, F.lit(1)).alias("start"))))))
+        cut = F.array_distinct(F.transform(starts, lambda s: F.struct(
+            s["notice"].alias("notice"), F.slice(own, s["start"], F.get(sizes, s["notice"])).alias("terms"))))
+        return F.filter(cut, lambda x: F.size(F.array_except(F.get(naming, x["notice"]), x["terms"])) == 0)
+
+    def compared(passage: Column) -> Column:
+        vector = F.get(vectors, passage["notice"])
+
+        def total(value) -> Column:
+            return F.aggregate(passage["terms"], F.lit(0.0), lambda so_far, t: so_far + value(t))
+
+        def times(t: Column) -> Column:
+            return F.size(F.filter(passage["terms"], lambda x: x == t))
+
+        # A term that stands n times adds n equal parts to the squared length.
+        return F.struct(
+            F.get(names, passage["notice"]).alias("name"),
+            total(lambda t: F.coalesce(F.try_element_at(weight, t) * F.try_element_at(vector, t), F.lit(0.0))).alias("dot"),
+            total(lambda t: F.coalesce(times(t) * F.pow(F.try_element_at(weight, t), F.lit(2)), F.lit(0.0))).alias("known"),
+            F.filter(passage["terms"], lambda t: F.try_element_at(weight, t).isNull()).alias("others"))
+
+    # The terms are an array's only element, so they are found once per text.
+    found = F.flatten(F.transform(F.array(_terms(text)), lambda own: F.transform(passages(own), compared)))
+    # No weight is under 1, so this is the most that the cosine can be.
+    near = F.filter(found, lambda x: x["dot"] >= threshold * F.sqrt(x["known"] + F.size(x["others"])))
+    telling = rf"\b({'|'.join(re.escape(t) for t in sorted(places))})\b"
+    return F.when(F.lower(text).rlike(telling), near)
+
+
+def own_licences(files: DataFrame, weights: dict[str, float], threshold: float = 0.75, text_column: str = "text",
+                 term_table: DataFrame | None = None) -> DataFrame:
+    """Replace the text by ``own_licence`` and ``own_score`` (the cosine); null without a notice.
+
+    ``term_table`` has the weights of terms outside the notices; one that it
+    lacks counts as a term that no file has.
+    """
+    kept = [c for c in files.columns if c != text_column]
+    found = materialize(files.select(F.struct(F.lit(0).alias("none"), *kept).alias("row"),
+                                     F.monotonically_increasing_id().alias("place"),
+                                     _near_notices(files[text_column], weights, threshold).alias("near")), "notices")
+    if term_table is None:
+        found = found.withColumn("rarity", F.lit(None).cast("map<string, double>"))
+    else:
+        others = found.select("place", F.explode(F.array_distinct(F.flatten("near.others"))).alias("term"))
+        rarity = (others.join(term_table, "term").groupBy("place")
+                  .agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("rarity")))
+        found = found.join(rarity, "place", "left")
+
+    def scored(x: Column) -> Column:
+        more = F.aggregate(x["others"], F.lit(0.0), lambda total, t: total + F.size(F.filter(
+            x["others"], lambda y: y == t)) * F.pow(F.coalesce(F.try_element_at(F.col("rarity"), t),
+                                                               F.lit(weights[""])), F.lit(2)))
+        return F.struct((x["dot"] / F.sqrt(x["known"] + more)).alias("score"), x["name"].alias("name"))
+
+    best = found.select("row", F.array_max(F.transform("near", scored)).alias("best"))
+    sure = F.col("best.score") >= threshold
+    return best.select(*(F.col("row")[c].alias(c) for c in kept), F.when(sure, F.col("best.name")).alias("own_licence"),
+                       F.when(sure, F.col("best.score")).alias("own_score"))
 
 
 def scan_licences(files: DataFrame, threshold: float = 0.75, id_column: str = "doc_id",
@@ -136,10 +214,10 @@ def scan_licences(files: DataFrame, threshold: float = 0.75, id_column: str = "d
     nothing.  If a directory has several licence files, the best match counts,
     then the first name.  Repeated rows are kept.
     """
-    weights = term_weights(files, text_column)
+    table, weights = term_weights(files, text_column)
     plain = files.select(files[id_column].alias("id"), files[path_column].alias("path"),
                          files[text_column].alias("text"))
-    scanned = materialize(own_licences(plain, weights, threshold).select(
+    scanned = materialize(own_licences(plain, weights, threshold, term_table=table).select(
         "id", "path", F.regexp_replace("path", "/?[^/]*$", "").alias("directory"),
         F.regexp_extract("path", "[^/]*$", 0).alias("name"), "own_licence", "own_score"), "licences")
 

@@ -188,6 +188,32 @@ def test_licences_are_found_or_inherited(spark):
     assert licences.scan_licences(files.limit(0)).isEmpty()
 
 
+#: Usual headers and heads of licence files, with made-up holders and words around them.
+HEADERS = [
+    ("MIT", "Copyright 2024 Example Authors. Released under the MIT License."), ("MIT", "MIT License"),
+    ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2024 Example Authors"),
+    ("Apache-2.0", '# Copyright 2024 Example Authors. Licensed under the Apache License, Version 2.0 (the "License"); '
+                   "you may not use this file except in compliance with the License."),
+    ("GPL-3.0", "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the "
+                "GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the "
+                "License, or\n * (at your option) any later version. */"),
+    ("GPL-2.0", "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation; "
+                "either version 2 of the License, or\n(at your option) any later version."),
+    ("LGPL-3.0", "it under the terms of the GNU Lesser General Public License as published by\nthe Free Software "
+                 "Foundation, either version 3 of the License, or (at your option) any later version."),
+    (None, "Released under the Example License."), (None, "Licensed under the Apache License, Version 1.1."), (None, "She has a driving license and studies at the MIT."),
+]
+
+
+def test_words_around_a_notice_do_not_hide_it(spark):
+    for others in (50, 5000):
+        rows = [(i, f"{i}/x.txt", text) for i, (_, text) in enumerate(HEADERS)]
+        rows += [(-i, f"-{i}/x.txt", f"er kam mit the words number {i}") for i in range(1, others)]
+        found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+        got = {r["doc_id"]: r["licence"] for r in found.where("doc_id >= 0 or licence is not null").collect()}
+        assert got == {i: name for i, (name, _) in enumerate(HEADERS)}
+
+
 @pytest.mark.parametrize("name,notice", [(n, x) for n, all_ in licences.NOTICES.items() for x in all_])
 def test_each_notice_is_closest_to_itself(spark, name, notice):
     weights = {t: 1.0 for _, counts in licences.notice_terms() for t in counts} | {"": 2.0}
