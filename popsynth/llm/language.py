@@ -173,6 +173,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float = 0.3,
                     text_column: str = "text") -> DataFrame:
-    """The rows whose language is found with a score of ``least`` or more, columns as they are."""
+    """The rows whose language is found with a score of ``least`` or more, columns as they are.
+
+    Without a model no language can be told, so only texts without a letter are dropped.
+    """
+    if model is None:
+        return docs.where(docs[text_column].rlike(r"\p{L}"))
     found = identify_languages(docs, model, text_column)
     return found.where((F.col("language") != UNKNOWN) & (F.col("score") >= least)).select("row.*")

@@ -116,6 +116,14 @@ def test_texts_without_letters_have_no_language(odd_docs, no_docs):
     assert language.identify_languages(odd_docs, None).where("language != 'und'").isEmpty()
 
 
+def test_unlabelled_texts_are_kept_if_they_have_letters(odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(docs, language.fit_languages(docs, F.lit(True)))
+    assert kept.columns == docs.columns
+    letters = [r["text"] for r in docs.collect() if any(map(str.isalpha, r["text"] or ""))]
+    assert letters and sorted(r["text"] for r in kept.collect()) == sorted(letters)
+
+
 # --- shards -------------------------------------------------------------------
 
 def test_rebalancing_moves_few_slots_and_evens_out():
