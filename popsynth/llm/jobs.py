@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popsynth.llm import chat, language, packing, pieces, quality, scoring, sharding, simhash
+from popsynth.llm import (
+    chat, language, packing, pieces, quality, scoring, sharding, simhash, token_files)
 from popsynth.session import materialize, shared_dir
 
 SHARDS = 24
@@ -93,3 +94,12 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as each of its speakers sees it, with the spans to learn."""
     return chat.render_perspectives(table(spark, data_dir, "conversations"))
+
+
+def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's tokens to token files; report places and checksums as read back."""
+    path = f"{shared_dir(spark)}/popsynth-tokens/{uuid.uuid4().hex}"
+    token_files.write_token_files(table(spark, data_dir, "documents"), path,
+                                  tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

@@ -18,7 +18,7 @@ WORD_SPACE = " \t\n\v\f\r"
 CHUNK_BYTES = 4 << 20
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``CHUNK_BYTES`` of text; a longer text stays whole."""
     for batch in batches:
         start = total = 0
@@ -44,7 +44,7 @@ def map_texts(docs: DataFrame, text_column: str, compute: Callable[[list[str]],
                        F.coalesce(docs[text_column], F.lit("")).alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _chunks(batches):
+        for batch in in_chunks(batches):
             made = compute(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("row"), *made], names=names)
 
