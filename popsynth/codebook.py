@@ -101,17 +101,6 @@ PATTERNS = {
     "unmarried_partners": ("complex", 2, (0, 3), (18, 85)),
     "other": ("medium", 1, (0, 3), (18, 85)),
 }
-PATTERN_ORDER = list(PATTERNS)
-PATTERN_DESCRIPTIONS = {
-    "married_couple_no_children": "Married couple without children",
-    "married_couple_with_children": "Married couple with children",
-    "single_parent": "Single parent with children",
-    "single_adult": "Single adult living alone",
-    "blended_family": "Married couple with stepchildren",
-    "multigenerational": "Three or more generations in one home",
-    "unmarried_partners": "Unmarried partners, possibly with children",
-    "other": "Other household type",
-}
 COMPLEXITIES = ("simple", "medium", "complex")
 MULTIGEN_SUBPATTERNS = ("four_generations", "grandparent_with_grandchildren",
                         "adult_with_parent")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popsynth import jobs
-from popsynth.catalog_jobs import run_folder
+from popsynth.catalog_jobs import input_state, run_folder
 from popsynth.codebook import OPTIONAL_INPUTS
 from popsynth.plans import distributions as dist_mod
 from popsynth.plans import fidelity, population, requests, summary
@@ -22,21 +22,9 @@ from popsynth.plans import fidelity, population, requests, summary
 _KEPT: dict[tuple, object] = {}
 
 
-def _input_state(spark: SparkSession, data_dir: str) -> tuple:
-    """Names, sizes and times of the survey files: changed inputs are fitted anew."""
-    tables = [spark.read.parquet(jobs.table_path(data_dir, name))
-              for name in ("housing_units", "person_records", "wage_sheet")]
-    tables += [jobs.optional_input(spark, data_dir, name) for name in OPTIONAL_INPUTS]
-    files = []
-    for table in filter(None, tables):
-        files += table.select("_metadata.file_path", "_metadata.file_size",
-                              "_metadata.file_modification_time").distinct().collect()
-    return spark.sparkContext.applicationId, data_dir, tuple(sorted(map(tuple, files)))
-
-
 def distributions(spark: SparkSession, data_dir: str) -> dist_mod.Distributions:
     """The fitted tables of the folder's survey."""
-    key = ("fitted", *_input_state(spark, data_dir))
+    key = ("fitted", *input_state(spark, data_dir))
     if key not in _KEPT:
         _KEPT[key] = dist_mod.from_folder(spark, data_dir)
     return _KEPT[key]
@@ -45,7 +33,7 @@ def distributions(spark: SparkSession, data_dir: str) -> dist_mod.Distributions:
 def _by_vintage(spark: SparkSession, data_dir: str, count: int | None = None,
                 seed: int = 0) -> population.Generation:
     """``count`` households per vintage, or as many as it has landed housing units."""
-    key = ("drawn", count, seed, *_input_state(spark, data_dir))
+    key = ("drawn", count, seed, *input_state(spark, data_dir))
     if key not in _KEPT:
         landed = None if count else jobs.housing(spark, data_dir).groupBy("state_code", "year").agg(
             F.count(F.lit(1)).alias("n"))
@@ -384,7 +372,7 @@ def fit_and_generate(spark, data_dir):
     fitted = dist_mod.from_inputs(housing, persons, jobs.wage_sheet(spark, data_dir), optional)
     catalog.publish({n: fitted.get(n) for n in FITTED_TABLES + OPTIONAL_INPUTS},
                     f"{root}/catalog")
-    published = dist_mod.Distributions(catalog.read_published(spark, f"{root}/catalog"))
+    published = dist_mod.from_snapshot(catalog.Snapshot(spark, f"{root}/catalog"))
     validated = requests.validate_requests(jobs.requests(spark, data_dir))
     pop = population.generate(requests.servable_requests(validated), published)
     return summary.nest_households(pop.households, pop.persons,

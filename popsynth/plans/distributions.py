@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from popsynth.codebook import FITTED_TABLES, OPTIONAL_INPUTS
 from popsynth.plans import fit
 from popsynth.session import materialize
+from popsynth.sources.catalog import DERIVED_TABLES, Snapshot
 
 # How each table's vintage columns are named.
 SURVEY_KEYS = {"state_code": "state_code", "year": "year"}
-DERIVED_TABLES = ("education_occupation_probabilities", "age_income_adjustments",
-                  "occupation_self_employment_probability")
 
 
 class Distributions:
@@ -117,8 +116,6 @@ def from_folder(spark: SparkSession, data_dir: str) -> Distributions:
                        jobs.wage_sheet(spark, data_dir), optional)
 
 
-def from_published(spark: SparkSession, root: str) -> Distributions:
-    """A distribution set read from a published folder (one dataset per table)."""
-    from popsynth.sources.catalog import read_published
-    tables = read_published(spark, root)
-    return Distributions(tables)
+def from_snapshot(snapshot: Snapshot) -> Distributions:
+    """The distribution set of a published catalog; the snapshot has to stay open."""
+    return Distributions(snapshot.tables())

@@ -12,6 +12,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -62,7 +63,7 @@ def sheet_rows(content: bytes) -> Iterator[dict[str, str]]:
                     elif value is not None and kind == "s":
                         value = shared[int(value)]
                     elif value is not None and kind == "n":
-                        value = format(float(value), "f") if re.search("[eE]", value) else value
+                        value = format(Decimal(value), "f")  # never in exponents
                     if value is not None:
                         row[re.sub(r"\d", "", cell.get("r", "")) or str(place)] = value
                 yield row
@@ -72,8 +73,9 @@ def sheet_rows(content: bytes) -> Iterator[dict[str, str]]:
 def read_workbooks(archives: DataFrame) -> DataFrame:
     """The wage rows of every archive: archive_id, text columns, measures as numbers, year.
 
-    ``archives`` has archive_id, year and content.  An archive that cannot be
-    read, or that holds no workbook, fails the job.
+    ``archives`` has archive_id, year and content.  A column or cell that a
+    workbook lacks is null.  An archive that cannot be read, or that holds no
+    workbook, fails the job.
     """
     columns = ["archive_id", *WAGE_TEXT_COLUMNS, *WAGE_MEASURES, "year"]
 
@@ -84,12 +86,12 @@ def read_workbooks(archives: DataFrame) -> DataFrame:
                     rows = sheet_rows(archive.read(first_member(archive, ".xlsx")))
                 header, waiting = next(rows, {}), []
                 for row in rows:
-                    waiting.append({header[c]: v for c, v in row.items() if c in header}
-                                   | {"archive_id": number, "year": year})
+                    found = {header[c]: v for c, v in row.items() if c in header}
+                    waiting.append([number, *(found.get(c) for c in columns[1:-1]), year])
                     if len(waiting) >= CHUNK_ROWS:
-                        yield pd.DataFrame(waiting, columns=columns)
+                        yield pd.DataFrame(waiting, columns=columns, dtype=object)
                         waiting = []
-                yield pd.DataFrame(waiting, columns=columns)
+                yield pd.DataFrame(waiting, columns=columns, dtype=object)
 
     text = ", ".join(f"{c} string" for c in WAGE_TEXT_COLUMNS + WAGE_MEASURES)
     rows = archives.select("archive_id", "year", "content").repartition("archive_id").mapInPandas(

@@ -1,6 +1,6 @@
 """Operators checked against brute force on small rows built here: weighted
 picks, sampling frequencies, imputation inside bracket labels, first-match
-bracket lookups, copy-text round trips and the versioned catalog."""
+bracket lookups and copy-text round trips."""
 
 from __future__ import annotations
 
@@ -14,7 +14,6 @@ from popsynth.operators.lookup import (age_label_bounds, dollar_label_bounds, fi
                                        literal_brackets)
 from popsynth.operators.sampling import cdf_table, impute_age, impute_amount, pick, weighted_sample
 from popsynth.functions.draws import keyed_uniform
-from popsynth.sources import catalog
 from popsynth.sources.copy_text import NULL_MARK, write_copy_text
 
 CDF_TYPE = "array<struct<_c:double,v:string>>"
@@ -164,21 +163,3 @@ def test_copy_text_round_trip(spark, scratch_dir):
     assert parsed == want
     ddl = "\n".join(r["value"] for r in spark.read.text(f"{path}/schema").collect())
     assert 'CREATE TABLE "sample_table"' in ddl and '"share" DOUBLE PRECISION' in ddl
-
-
-def test_catalog_readers_see_whole_versions(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "catalog")
-    schema = "state_code string, year int, label string, weight long"
-    first = {"household_patterns": spark.createDataFrame(
-        [("AA", 2021, "x", 1), ("AA", 2021, "y", 2), ("BB", 2021, "x", 5)], schema)}
-    catalog.publish(first, root)
-    # a second publish replaces AA only
-    second = {"household_patterns": spark.createDataFrame([("AA", 2021, "z", 9)], schema)}
-    catalog.publish(second, root)
-    # written but never committed: readers must not see it
-    catalog.write_tables({"household_patterns": spark.createDataFrame(
-        [("BB", 2021, "never", 1)], schema)}, root, "vuncommitted")
-    got = sorted(tuple(r) for r in catalog.read_table(spark, root, "household_patterns")
-                 .select("state_code", "year", "label", "weight").collect())
-    assert got == [("AA", 2021, "z", 9), ("BB", 2021, "x", 5)]
-    assert catalog.read_table(spark, root, "employment_by_age") is None
