@@ -1,53 +1,92 @@
 """Weighted sampling as joins.
 
-A distribution table is folded into one cumulative-weight array per
-conditioning key (``cdf_table``).  Each row of the big side carries a keyed
-uniform ``u``; after an equi-join on the key (the CDF side is broadcast once
-its size is checked) the draw is the first array entry whose cumulative
-weight exceeds ``u * total`` - a per-row binary choice with no shuffle of
-the big side, no Python and no per-row filtering of the table.
+A distribution table is folded into one alias table per conditioning key
+(``draw_table``): an array of cells of equal chance, each holding at most two
+outcomes.  Each row of the big side carries a keyed uniform ``u``; after an
+equi-join on the key (the small side is broadcast once its size is checked)
+``u`` names a cell and, within it, one of the two outcomes.  A draw thus takes
+the same time for ten outcomes and for a thousand, and stays inside generated
+code: no shuffle of the big side, no Python, no search through the table.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popsynth.functions.draws import (dollars, exponential, keyed_uniform, uniform_int,
                                       uniform_range)
-from popsynth.operators.lookup import (LOW, age_label_bounds, checked_broadcast,
+from popsynth.operators.lookup import (HIGH, LOW, age_label_bounds, checked_broadcast,
                                        dollar_label_bounds)
 
 
-#: Blocks of rows in which ``weighted_sample`` sums weights.
-SAMPLE_BLOCKS = 1024
+#: Rows in a block in which ``weighted_sample`` sums weights.
+SAMPLE_BLOCK_ROWS = 100_000
 
 
-def cdf_table(dist: DataFrame, keys: list[str], values: list[str], weight: str,
-              order: list[str] | None = None, name: str = "cdf") -> DataFrame:
-    """One row per key: ``<name>`` = array of (cumulative weight, values...) and
-    ``<name>_total``.  Rows with a null or non-positive weight are never drawn.
+def _cells(outcomes: str) -> Column:
+    """Cells of equal chance for an array of outcomes in ascending order of weight.
 
-    ``order`` fixes the order of entries inside a key (default: ``values``),
-    so the same table always gives the same draws.
+    Each cell is filled by one outcome, and up to the brim by a heavier one.
+    The heaviest that has weight left fills the cells of the lightest in turn;
+    once less than a cell is left of it, the next heaviest fills its cell up.
     """
-    order = order or values
-    d = dist.where(F.col(weight).isNotNull() & (F.col(weight) > 0)).select(
-        *keys, *values, *[o for o in order if o not in values],
-        F.col(weight).cast("double").alias("_w"))
-    run = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_c", F.sum("_w").over(run))
-    return d.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_c"), *[F.col(v) for v in values])))
-        .alias(name),
-        F.max("_c").alias(f"{name}_total"))
+    n = F.size(outcomes)
+    total = F.aggregate(outcomes, F.lit(0.0), lambda a, o: a + o["weight"])
+
+    def room(i: Column) -> Column:
+        return F.get(outcomes, i)["weight"] * n / total
+
+    def cell(keep: Column, own: Column, other: Column) -> Column:
+        return F.struct(keep.alias("keep"), own.alias("own"), other.alias("other"))
+
+    def fill(state: Column, _: Column) -> Column:
+        light, heavy, left, cells = (state[c] for c in ("light", "heavy", "left", "cells"))
+        last, spent = light >= heavy, left < 1
+        made = (F.when(last, cell(F.lit(1.0), heavy, heavy)).when(spent, cell(left, heavy, heavy - 1))
+                .otherwise(cell(F.least(room(light), F.lit(1.0)), light, heavy)))
+        return F.struct(
+            F.when(last | spent, light).otherwise(light + 1).alias("light"),
+            F.when(spent & ~last, heavy - 1).otherwise(heavy).alias("heavy"),
+            F.when(last, left).when(spent, room(heavy - 1) - (1 - left)).otherwise(left - (1 - room(light))).alias("left"),
+            F.array_append(cells, made).alias("cells"))
+
+    none = F.array().cast("array<struct<keep: double, own: int, other: int>>")
+    start = F.struct(F.lit(0).alias("light"), (n - 1).alias("heavy"), room(n - 1).alias("left"), none.alias("cells"))
+    return F.aggregate(F.sequence(F.lit(1), n), start, fill, lambda state: state["cells"])
+
+
+def draw_table(dist: DataFrame, keys: list[str], values: list[str], weight: str,
+               order: list[str] | None = None, name: str = "draws") -> DataFrame:
+    """One row per key: ``<name>``, an array of cells (keep, own values, other values).
+
+    A cell gives its own values in the share ``keep`` of its draws.  Rows with
+    a null or non-positive weight are never drawn.  ``order`` tells outcomes of
+    equal weight apart (default: ``values``), so the same table always gives
+    the same draws.
+    """
+    outcome = F.struct(F.col(weight).cast("double").alias("weight"),
+                       *(F.col(c).alias(f"by_{i}") for i, c in enumerate(order or values)), F.struct(*values).alias("values"))
+    grouped = dist.where(F.col(weight) > 0).groupBy(*keys).agg(F.array_sort(F.collect_list(outcome)).alias("outcomes"))
+    return grouped.select(*keys, F.transform(_cells("outcomes"), lambda c: F.struct(
+        c["keep"].alias("keep"), F.get("outcomes", c["own"])["values"].alias("own"),
+        F.get("outcomes", c["other"])["values"].alias("other"))).alias(name))
+
 
+def with_pick(df: DataFrame, cells: str, u: Column, out: dict[str, str]) -> DataFrame:
+    """Draw from the cells in column ``cells`` by ``u`` (at least 0, below 1), and drop them.
 
-def pick(cdf: Column, total: Column, u: Column) -> Column:
-    """The entry drawn by ``u``: first with cumulative weight above ``u * total``."""
-    target = u * total
-    return F.get(F.filter(cdf, lambda e: e["_c"] > target), 0)
+    ``out`` maps a drawn value to its new column; without cells it is null.
+    Each step is a column of its own, so that its code is generated only once.
+    """
+    place, cell = f"{cells}_place", f"{cells}_cell"
+    number = F.least(F.floor(place).cast("int"), F.array_size(cells) - 1)
+    df = df.withColumn(place, u * F.array_size(cells)).withColumn(cell, F.get(cells, number))
+    own = F.col(place) - F.floor(place) < F.col(cell)["keep"]
+    drawn = {o: F.when(own, F.col(cell)["own"][v]).otherwise(F.col(cell)["other"][v]) for v, o in out.items()}
+    return df.withColumns(drawn).drop(cells, place, cell)
 
 
 def join_small(big: DataFrame, small: DataFrame, on: dict[str, str],
@@ -72,10 +111,8 @@ def weighted_draw(big: DataFrame, dist: DataFrame, on: dict[str, str], values: l
     ``out`` maps a value column to the output column; a row with no matching
     distribution rows gets nulls there, for the caller's fallback.
     """
-    cdf = cdf_table(dist, list(on.values()), values, weight, order, name)
-    j = join_small(big, cdf, on)
-    chosen = pick(F.col(name), F.col(f"{name}_total"), u)
-    return j.withColumns({o: chosen[v] for v, o in out.items()}).drop(name, f"{name}_total")
+    j = join_small(big, draw_table(dist, list(on.values()), values, weight, order, name), on)
+    return with_pick(j, name, u, out)
 
 
 def weighted_sample(dist: DataFrame, n: int, weight: str, seed: int = 0,
@@ -94,13 +131,14 @@ def weighted_sample(dist: DataFrame, n: int, weight: str, seed: int = 0,
     values = values or [c for c in dist.columns if c != weight]
     rows = (dist.where(F.col(weight) > 0)
             .select(F.struct(*values).alias("row"), F.col(weight).cast("double").alias("share"))
-            .withColumn("place", F.xxhash64("row"))
-            .withColumn("block", F.pmod("place", F.lit(SAMPLE_BLOCKS))))
+            .withColumn("place", F.xxhash64("row")))
+    blocks = 1 + rows.count() // SAMPLE_BLOCK_ROWS
+    rows = rows.withColumn("block", F.pmod("place", F.lit(blocks)))
     held = dict(rows.groupBy("block").agg(F.sum("share")).collect())
     if not held:
         raise ValueError("cannot sample from a table with no positive weight")
     starts, total = [], 0.0
-    for block in range(SAMPLE_BLOCKS):
+    for block in range(blocks):
         starts.append((block, total))
         total += held.get(block, 0.0)
     width = total / max(1, n // 8)
@@ -127,22 +165,26 @@ def impute_age(label: Column, u: Column, u2: Column, plus_mean: float = 10.0,
                bad_label_range: tuple[int, int] | None = None) -> Column:
     """A whole age drawn inside an age label.
 
-    ``a-b`` is uniform a..b; ``n+`` is n plus a truncated exponential of
-    ``plus_mean``; ``<n`` is uniform 0..n-1; a plain number is itself.  A label
-    that cannot be read gives null, or a uniform in ``bad_label_range``.
+    ``a-b`` is uniform a..b; ``n+`` is n plus whole years of mean ``plus_mean``;
+    ``<n`` is uniform 0..n-1; a plain number is itself.  A label that cannot be
+    read gives null, or a uniform in ``bad_label_range``.
+
+    The years above ``n`` are an exponential draw without its fraction.  Its own
+    mean is a little higher, so that what is left has the mean asked for.
     """
-    lo, hi = age_label_bounds(label)
-    s = F.trim(label)
-    plus = s.rlike(r"^\d+\+$")
-    less = s.rlike(r"^<\d+$")
-    val = (F.when(plus, lo + dollars(exponential(u2, plus_mean)))
-           .when(less, uniform_int(u, 0, hi))
-           .when(lo.isNotNull(), uniform_int(u, lo, hi)))
+    val = age_inside(*age_label_bounds(label), u, u2, plus_mean)
     if bad_label_range is not None:
         val = F.coalesce(val, uniform_int(u, bad_label_range[0], bad_label_range[1]))
     return val.cast("int")
 
 
+def age_inside(lo: Column, hi: Column, u: Column, u2: Column, plus_mean: float) -> Column:
+    """``impute_age`` for bounds that ``age_label_bounds`` has read already."""
+    mean = 1 / math.log1p(1 / plus_mean)
+    return (F.when(hi == HIGH, lo + dollars(exponential(u2, mean)))
+            .otherwise(uniform_int(u, F.greatest(lo, F.lit(0)), hi)))
+
+
 def impute_amount(label: Column, u: Column, plus_mean: float = 50000.0) -> Column:
     """A whole-dollar amount drawn inside a dollar label.
 
@@ -162,5 +204,5 @@ def uniform_between(u: Column, lo, hi) -> Column:
     return dollars(uniform_range(u, lo, hi))
 
 
-__all__ = ["cdf_table", "pick", "join_small", "weighted_draw", "weighted_sample",
+__all__ = ["draw_table", "with_pick", "join_small", "weighted_draw", "weighted_sample",
            "impute_age", "impute_amount", "uniform_between", "LOW"]

@@ -9,6 +9,7 @@ reads several of them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from popsynth.plans import fit
 from popsynth.session import materialize
 from popsynth.sources.catalog import DERIVED_TABLES, Snapshot
 
+# Driver threads that fit tables at once.
+FIT_THREADS = 6
+
 # How each table's vintage columns are named.
 SURVEY_KEYS = {"state_code": "state_code", "year": "year"}
 
@@ -42,6 +46,14 @@ class Distributions:
             self._done[name] = df
         return self._done[name]
 
+    def prepare(self) -> None:
+        """Fit all tables now, from a few driver threads.
+
+        The fits are small and independent: one's planning overlaps another's tasks.
+        """
+        with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+            list(pool.map(lambda df: df is None or df.count(), map(self.get, self._src)))
+
     def names(self) -> list[str]:
         return [n for n in self._src if self._src[n] is not None]
 

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from popsynth.codebook import (EDUCATION_TO_OCCUPATION_LEVEL, PATTERNS)
 from popsynth.functions.draws import bernoulli, dollars, exponential, keyed_uniform, uniform_int
-from popsynth.operators.lookup import (LOW, age_label_bounds, bracket_arrays,
+from popsynth.operators.lookup import (HIGH, LOW, age_label_bounds, bracket_arrays,
                                        checked_broadcast, first_holding)
-from popsynth.operators.sampling import (cdf_table, impute_age, join_small, pick,
-                                         weighted_draw)
+from popsynth.operators.sampling import age_inside, draw_table, join_small, weighted_draw, with_pick
 from popsynth.plans.distributions import Distributions
 
 V = {"state_code": "state_code", "year": "year"}
@@ -62,7 +61,7 @@ def pattern_cdfs(patterns: DataFrame) -> DataFrame:
         )).alias("f")).select("state_code", "year", "pattern", "weight",
                               F.col("f.kind").alias("filter_kind"),
                               F.col("f.value").alias("filter_value"))
-    return cdf_table(rows, ["state_code", "year", "filter_kind", "filter_value"],
+    return draw_table(rows, ["state_code", "year", "filter_kind", "filter_value"],
                      ["pattern"], "weight", name="_pcdf")
 
 
@@ -92,7 +91,7 @@ def draw_households(requests: DataFrame, dists: Distributions) -> tuple[DataFram
                                              "filter_value"]})
     ok = j.where(F.col("_pcdf").isNotNull())
     present = dists.present("household_patterns").withColumn("_has", F.lit(True))
-    bad = (j.where(F.col("_pcdf").isNull()).drop("_pcdf", "_pcdf_total")
+    bad = (j.where(F.col("_pcdf").isNull()).drop("_pcdf")
            .join(checked_broadcast(present), ["state_code", "year"], "left")
            .withColumn("reason", F.when(F.col("_has").isNull(), F.lit("no_data_for_vintage"))
                        .when(F.col("filter_kind") == "pattern", F.lit("unknown_pattern"))
@@ -112,8 +111,7 @@ def draw_households(requests: DataFrame, dists: Distributions) -> tuple[DataFram
                                 F.col("bls_year").cast("string"),
                                 F.col("position").cast("string")),
     })
-    hh = hh.withColumn("pattern", pick(F.col("_pcdf"), F.col("_pcdf_total"),
-                                       u("pattern", None))["pattern"])
+    hh = with_pick(hh.drop("pattern"), "_pcdf", u("pattern", None), {"pattern": "pattern"})
     hh = hh.select("household_id", "draw_key", "request_id", "position", "state_code",
                    "year", "bls_year", "pattern")
     return with_pattern_metadata(hh), bad
@@ -211,9 +209,8 @@ def householder_age_cdfs(emp: DataFrame) -> DataFrame:
         "state_code", "year", "age_bracket", "w", F.col("pb.pattern").alias("pattern"),
         F.col("pb.amin").alias("amin"), F.col("pb.amax").alias("amax"))
     lo, hi = age_label_bounds(F.col("age_bracket"))
-    b = b.where(_overlaps(lo, hi, F.col("amin"), F.col("amax")))
-    return cdf_table(b, ["state_code", "year", "pattern"], ["age_bracket"], "w",
-                     name="_hacdf")
+    b = b.where(_overlaps(lo, hi, F.col("amin"), F.col("amax"))).withColumns({"lo": lo, "hi": hi})
+    return draw_table(b, ["state_code", "year", "pattern"], ["lo", "hi"], "w", ["age_bracket"], "_hacdf")
 
 
 def assign_householder_age(hh: DataFrame, dists: Distributions) -> DataFrame:
@@ -227,10 +224,10 @@ def assign_householder_age(hh: DataFrame, dists: Distributions) -> DataFrame:
         return hh.withColumn("hh_age", fallback.cast("int"))
     j = join_small(hh, householder_age_cdfs(emp),
                    {"state_code": "state_code", "year": "year", "pattern": "pattern"})
-    label = pick(F.col("_hacdf"), F.col("_hacdf_total"), u("hh_bracket", None))["age_bracket"]
-    drawn = impute_age(label, u("hh_age", None), u("hh_age_tail", None), 10.0)
+    j = with_pick(j, "_hacdf", u("hh_bracket", None), {"lo": "_lo", "hi": "_hi"})
+    drawn = age_inside(F.col("_lo"), F.col("_hi"), u("hh_age", None), u("hh_age_tail", None), 10.0)
     age = F.when(drawn.isNotNull(), F.greatest(amin, F.least(amax, drawn))).otherwise(fallback)
-    return j.withColumn("hh_age", age.cast("int")).drop("_hacdf", "_hacdf_total")
+    return j.withColumn("hh_age", age.cast("int")).drop("_lo", "_hi")
 
 
 # --- householder sex ----------------------------------
@@ -244,7 +241,7 @@ def _couple_cdfs(csp: DataFrame, by_first_letter: bool) -> DataFrame:
     d = csp.withColumn("first", F.substring("sex_pattern", 1, 1))
     if by_first_letter:
         keys = keys + ["first"]
-    return cdf_table(d, keys, ["sex_pattern"], "weight",
+    return draw_table(d, keys, ["sex_pattern"], "weight",
                      name="_pcs" if by_first_letter else "_hcs")
 
 
@@ -260,33 +257,32 @@ def assign_householder_sex(hh: DataFrame, dists: Distributions) -> DataFrame:
                        .otherwise(F.lit("unmarried")))
     j = join_small(hh, _couple_cdfs(csp, False), {"state_code": "state_code", "year": "year",
                                                   "_ctype": "couple_type"})
-    drawn = F.substring(pick(F.col("_hcs"), F.col("_hcs_total"),
-                             u("hh_couple", None))["sex_pattern"], 1, 1)
+    j = with_pick(j, "_hcs", u("hh_couple", None), {"sex_pattern": "_couple"})
+    drawn = F.substring("_couple", 1, 1)
     sex = F.when(F.col("pattern").isin(*COUPLE_PATTERNS) & drawn.isNotNull(), drawn) \
         .otherwise(even)
-    return j.withColumn("hh_sex", sex).drop("_hcs", "_hcs_total", "_ctype")
+    return j.withColumn("hh_sex", sex).drop("_couple", "_ctype")
 
 
 # --- other adults' ages -------------------------------------------------
 
-def gap_from_label(label: Column, ua: Column, ub: Column) -> Column:
-    """An age gap drawn inside a gap label; unreadable labels give 0."""
+def gap_bounds(label: Column) -> tuple[Column, Column]:
+    """The least and greatest age gap of a label; HIGH if it is open, 0 if it cannot be read."""
     s = F.trim(label)
     first = F.split(s, "_").getItem(0).try_cast("long")
-    to_parts = F.split(s, "_to_")
-    a = F.get(to_parts, 0).try_cast("long")
-    b = F.get(to_parts, 1).try_cast("long")
-    return (F.when(s == "0", F.lit(0))
-            .when(s.contains("_or_less") & first.isNotNull(), uniform_int(ua, first - 5, first))
-            .when(s.contains("_or_more") & first.isNotNull(),
-                  first + dollars(exponential(ub, 3.0)))
-            .when(s.contains("_to_") & a.isNotNull() & b.isNotNull(), uniform_int(ua, a, b))
-            .otherwise(F.coalesce(s.try_cast("long"), F.lit(0)))).cast("long")
+    a, b = (F.get(F.split(s, "_to_"), i).try_cast("long") for i in (0, 1))
+    plain = F.coalesce(s.try_cast("long"), F.lit(0))
+    lo = F.when(s.endswith("_or_less"), first - 5).when(s.endswith("_or_more"), first).when(s.contains("_to_"), a)
+    hi = F.when(s.endswith("_or_less"), first).when(s.endswith("_or_more"), F.lit(HIGH)).when(s.contains("_to_"), b)
+    readable = lo.isNotNull() & hi.isNotNull()
+    return F.when(readable, lo).otherwise(plain), F.when(readable, hi).otherwise(plain)
 
 
 def general_age_cdfs(emp: DataFrame) -> DataFrame:
     b = emp.groupBy("state_code", "year", "age_bracket").agg(F.sum("weight").alias("w"))
-    return cdf_table(b, ["state_code", "year"], ["age_bracket"], "w", name="_gacdf")
+    lo, hi = age_label_bounds(F.col("age_bracket"))
+    return draw_table(b.withColumns({"lo": lo, "hi": hi}), ["state_code", "year"], ["lo", "hi"], "w",
+                      ["age_bracket"], "_gacdf")
 
 
 def assign_adult_ages(adults: DataFrame, dists: Distributions) -> DataFrame:
@@ -294,24 +290,26 @@ def assign_adult_ages(adults: DataFrame, dists: Distributions) -> DataFrame:
     parent older than the householder, others from the employment brackets."""
     rel = F.col("relationship")
     gaps = dists.get("spousal_age_gaps")
-    a = _flag_present(adults, dists, "spousal_age_gaps", "_has_gaps")
+    a = adults
     if gaps is not None:
-        a = weighted_draw(a, gaps, V, ["age_gap_bracket"], "weight", u("gap_label"),
-                          {"age_gap_bracket": "_gap_label"}, "_gapcdf")
+        least, most = gap_bounds(F.col("age_gap_bracket"))
+        a = weighted_draw(a, gaps.withColumns({"least": least, "most": most}), V, ["least", "most"], "weight",
+                          u("gap_label"), {"least": "_least_gap", "most": "_most_gap"}, "_gapcdf", ["age_gap_bracket"])
     else:
-        a = a.withColumn("_gap_label", F.lit(None).cast("string"))
+        a = a.withColumns(dict.fromkeys(("_least_gap", "_most_gap"), F.lit(None).cast("long")))
     no_table_gap = F.when(rel == "spouse", uniform_int(u("gap"), -5, 5)) \
         .otherwise(uniform_int(u("gap"), -8, 8))
-    gap = F.when(F.col("_has_gaps") & F.col("_gap_label").isNotNull(),
-                 gap_from_label(F.col("_gap_label"), u("gap"), u("gap_tail"))) \
-        .otherwise(no_table_gap)
+    least, most = F.col("_least_gap"), F.col("_most_gap")
+    gap = (F.when(least.isNull(), no_table_gap)
+           .when(most == HIGH, least + dollars(exponential(u("gap_tail"), 3.0)))
+           .otherwise(uniform_int(u("gap"), least, most)))
     partner_age = F.greatest(F.lit(18), F.least(F.lit(85), F.col("hh_age") - gap))
     parent_age = F.least(F.lit(95), F.col("hh_age") + uniform_int(u("parent_gap"), 18, 39))
     emp = dists.get("employment_by_age")
     if emp is not None:
         a = join_small(a, general_age_cdfs(emp), V)
-        label = pick(F.col("_gacdf"), F.col("_gacdf_total"), u("rel_bracket"))["age_bracket"]
-        other_age = F.coalesce(impute_age(label, u("rel_age"), u("rel_age_tail"), 10.0),
+        a = with_pick(a, "_gacdf", u("rel_bracket"), {"lo": "_lo", "hi": "_hi"})
+        other_age = F.coalesce(age_inside(F.col("_lo"), F.col("_hi"), u("rel_age"), u("rel_age_tail"), 10.0),
                                uniform_int(u("rel_age"), 18, 69))
     else:
         other_age = uniform_int(u("rel_age"), 18, 69)
@@ -320,7 +318,7 @@ def assign_adult_ages(adults: DataFrame, dists: Distributions) -> DataFrame:
            .when(rel == "parent", parent_age)
            .otherwise(other_age))
     return a.withColumn("age", age.cast("int")).drop(
-        "_has_gaps", "_gap_label", "_gacdf", "_gacdf_total")
+        "_least_gap", "_most_gap", "_lo", "_hi")
 
 
 # --- sex -------------------------------------------------------------------
@@ -339,28 +337,32 @@ def assign_adult_sex(adults: DataFrame, dists: Distributions) -> DataFrame:
         a = join_small(a, _couple_cdfs(csp, True),
                        {"state_code": "state_code", "year": "year", "_ctype": "couple_type",
                         "hh_sex": "first"})
-        drawn = F.substring(pick(F.col("_pcs"), F.col("_pcs_total"),
-                                 u("partner_sex"))["sex_pattern"], 3, 1)
+        a = with_pick(a, "_pcs", u("partner_sex"), {"sex_pattern": "_couple"})
+        drawn = F.substring("_couple", 3, 1)
         partner = F.when((drawn != "") & drawn.isNotNull(), drawn).otherwise(opposite)
     else:
         partner = opposite
     sex = (F.when(rel == "householder", F.col("hh_sex"))
            .when(rel.isin("spouse", "unmarried_partner"), partner)
            .otherwise(even))
-    return a.withColumn("sex", sex).drop("_ctype", "_pcs", "_pcs_total")
+    return a.withColumn("sex", sex).drop("_ctype", "_couple")
 
 
 # --- bracket matching against a table's own labels ------------------------------
 
+#: Brackets are looked up by single years of age up to this one.
+OLDEST = 120
+
+
 def with_table_bracket(df: DataFrame, dist: DataFrame | None, on: dict[str, str],
                        label: str, age: Column, out: str, name: str) -> DataFrame:
     """``out`` = the first of the table's labels (per vintage) holding ``age``."""
     if dist is None:
         return df.withColumn(out, F.lit(None).cast("string"))
-    arrays = bracket_arrays(dist, list(on.values()), label, F.lit(0), bounds="age")
-    arrays = arrays.withColumnRenamed("brackets", name)
-    j = join_small(df, arrays, on)
-    return j.withColumn(out, first_holding(F.col(name), age.cast("double"))).drop(name)
+    brackets = bracket_arrays(dist, list(on.values()), label, F.lit(0), bounds="age")
+    by_age = F.transform(F.sequence(F.lit(0), F.lit(OLDEST)), lambda a: first_holding(F.col("brackets"), a.cast("double")))
+    j = join_small(df, brackets.select(*on.values(), by_age.alias(name)), on)
+    return j.withColumn(out, F.get(name, F.least(age, F.lit(OLDEST)).cast("int"))).drop(name)
 
 
 # --- race and Hispanic origin ---------------------------------------------

@@ -104,6 +104,7 @@ class Generation:
 
     def finished(self) -> Population:
         """The households and persons after all phases."""
+        self.dists.prepare()
         for _ in self._phases:
             pass
         return Population(self.households, self.persons, self.rejects, self.stages)

@@ -12,51 +12,55 @@ from pyspark.sql import functions as F
 
 from popsynth.operators.lookup import (age_label_bounds, dollar_label_bounds, first_holding,
                                        literal_brackets)
-from popsynth.operators.sampling import cdf_table, impute_age, impute_amount, pick, weighted_sample
+from popsynth.operators.sampling import (draw_table, impute_age, impute_amount, weighted_sample,
+                                         with_pick)
 from popsynth.functions.draws import keyed_uniform
 from popsynth.sources.copy_text import NULL_MARK, write_copy_text
 
-CDF_TYPE = "array<struct<_c:double,v:string>>"
-
-
-def _first_above(cums, values, target):
-    for c, v in zip(cums, values):
-        if c > target:
-            return v
-    return None
-
-
-def test_pick_is_first_entry_above_target(spark):
-    rng = random.Random(7)
-    rows = []
-    for i in range(400):
-        k = rng.randint(1, 9)
-        ws = [rng.choice([0.5, 1.0, 2.0, 3.0]) for _ in range(k)]
-        cums, s = [], 0.0
-        for w in ws:
-            s += w
-            cums.append(s)
-        # exact ties with a cumulative weight, zero, and values near one
-        u = rng.choice([rng.random(), cums[rng.randrange(k)] / s, 0.0, 0.9999999])
-        rows.append((i, [(c, f"v{j}") for j, c in enumerate(cums)], s, u))
-    rows.append((999, None, None, 0.4))
-    df = spark.createDataFrame(rows, f"id long, cdf {CDF_TYPE}, tot double, u double")
-    got = {r["id"]: r["v"] for r in df.select(
-        "id", pick(F.col("cdf"), F.col("tot"), F.col("u"))["v"].alias("v")).collect()}
-    for i, cdf, tot, u in rows:
-        want = None if cdf is None else _first_above([c for c, _ in cdf], [v for _, v in cdf],
-                                                     u * tot)
-        assert got[i] == want, (i, cdf, u)
-
-
-def test_cdf_table_skips_non_positive_weights(spark):
+
+def test_picks_follow_the_weights(spark):
+    rng = random.Random(5)
+    weights = {k: [rng.choice([0.5, 1.0, 3.0, 40.0, 1000.0]) for _ in range(n)] for k, n in enumerate([1, 2, 3, 7, 60])}
+    dist = spark.createDataFrame([(k, f"v{i}", w) for k, own in weights.items() for i, w in enumerate(own)],
+                                 "k long, v string, w double")
+    tables = draw_table(dist, ["k"], ["v"], "w")
+    n = 20_000  # evenly spaced points cover each outcome as often as its weight asks for
+    drawn = with_pick(tables.join(spark.range(n)), "draws", (F.col("id") + 0.5) / n, {"v": "v"}).groupBy("k", "v").count()
+    found = {(r.k, r.v): r["count"] / n for r in drawn.collect()}
+    for k, own in weights.items():
+        for i, w in enumerate(own):
+            assert abs(found.get((k, f"v{i}"), 0) - w / sum(own)) < 2 * len(own) / n
+
+
+def test_cells_share_out_every_weight_exactly(spark):
+    rng = random.Random(6)
+    weights = {n: [rng.random() ** 6 + 1e-9 for _ in range(n)] for n in range(1, 40)} | {40: [2.0] * 40}
+    dist = spark.createDataFrame([(n, i, w) for n, own in weights.items() for i, w in enumerate(own)], "k int, v int, w double")
+    for k, cells in draw_table(dist, ["k"], ["v"], "w").collect():
+        given = [0.0] * len(weights[k])
+        for cell in cells:
+            given[cell["own"]["v"]] += cell["keep"]
+            given[cell["other"]["v"]] += 1 - cell["keep"]
+        assert len(cells) == k
+        assert given == pytest.approx([w * k / sum(weights[k]) for w in weights[k]], abs=1e-9)
+
+
+def test_only_positive_weights_are_drawn(spark):
     dist = spark.createDataFrame(
         [("a", "x", 2), ("a", "y", 0), ("a", "z", None), ("a", "w", 3), ("b", "x", -1)],
         "k string, v string, w long")
-    out = {r["k"]: r for r in cdf_table(dist, ["k"], ["v"], "w").collect()}
-    assert set(out) == {"a"}
-    assert [(e["_c"], e["v"]) for e in out["a"]["cdf"]] == [(3.0, "w"), (5.0, "x")]
-    assert out["a"]["cdf_total"] == 5.0
+    out = {r["k"]: {v["v"] for cell in r["draws"] for v in (cell["own"], cell["other"])}
+           for r in draw_table(dist, ["k"], ["v"], "w").collect()}
+    assert out == {"a": {"w", "x"}}
+    nothing = spark.createDataFrame([(0.3, None)], "u double, c array<struct<keep: double, own: struct<v: string>, other: struct<v: string>>>")
+    assert with_pick(nothing, "c", F.col("u"), {"v": "v"}).first().asDict() == {"u": 0.3, "v": None}
+
+
+def test_whole_years_above_an_open_bracket_have_the_mean_asked_for(spark):
+    n = 40_000
+    ages = spark.range(n).select(impute_age(F.lit("65+"), keyed_uniform("a", "id"), keyed_uniform("b", "id"), 10.0).alias("age"))
+    mean, least = ages.agg(F.avg("age") - 65, F.min("age")).first()
+    assert abs(mean - 10) < 4 * (110 / n) ** 0.5 and least == 65
 
 
 def test_weighted_sample_frequencies_follow_weights(spark):
