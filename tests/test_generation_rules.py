@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from popsynth.plans import children, expenses, fidelity, income
+from popsynth.codebook import BINS
+from popsynth.plans import children, expenses, fidelity, households, income, summary
 from popsynth.plans.distributions import Distributions
 
 N = 20_000
@@ -181,3 +182,269 @@ def test_incomes_next_to_the_survey(spark):
                                   "state string, year int, pattern string, total_household_income bigint")
     got = {r["pattern"]: tuple(r)[3:] for r in fidelity.income_fidelity(housing, people, drawn).collect()}
     assert got == {couple: (20, 10, 2, 0.75), "single_adult": (5, None, 0, None)}
+
+
+# --- draws from fitted tables: shares follow the weights of a made-up vintage ---
+
+VINTAGE = "state_code string, year int"
+
+
+def fitted(spark, **tables):
+    """Distributions of one vintage from (columns, rows) by table name."""
+    wage_years = {"education_occupation_probabilities": "state_code string, pums_year int, bls_year int",
+                  "age_income_adjustments": "state_code string, pums_year int, bls_year int"}
+    keys = {name: ("CA", 2022, 2022) if name in wage_years else ("CA", 2022) for name in tables}
+    return Distributions({name: spark.createDataFrame([(*keys[name], *r) for r in rows], f"{wage_years.get(name, VINTAGE)}, {columns}")
+                          for name, (columns, rows) in tables.items()})
+
+
+def assert_shares(found, weights):
+    """Each outcome of positive weight comes as often as its weight asks for, and no other comes."""
+    total = sum(weights.values())
+    assert set(found.unique()) <= {k for k, w in weights.items() if w}
+    for outcome, w in weights.items():
+        assert_rate(found == outcome, w / total) if 0 < w < total else None
+
+
+EMPLOYMENT = ("age_bracket string, sex string, employment_status string, weight long", [
+    ("18-24", "male", "employed", 30), ("18-24", "male", "unemployed", 10), ("18-24", "female", "employed", 60),
+    ("25-64", "male", "employed", 200), ("25-64", "female", "armed_forces", 100), ("65+", "female", "not_in_labor_force", 100)])
+
+
+def test_householder_ages_follow_the_brackets_within_bounds(spark):
+    ages = values(households.assign_householder_age(many(spark, pattern="single_parent"), fitted(spark, employment_by_age=EMPLOYMENT)), "hh_age")
+    assert (ages.min(), ages.max()) == (20, 65)
+    assert_rate(ages == 65, 0.2)  # the open bracket, clamped to the bound
+    assert_rate(ages.between(25, 64), 0.6)
+    free = values(households.assign_householder_age(many(spark, pattern="multigenerational"), Distributions({})), "hh_age")
+    assert (free.min(), free.max()) == (30, 75)
+
+
+@pytest.mark.parametrize("label, least, most, rate", [
+    ("1_to_2", 38, 39, 0.5), ("0", 40, 40, 1), ("-10_or_less", 50, 55, 1 / 6), ("10_or_more", 18, 30, None), ("odd", 40, 40, 1)])
+def test_partner_ages_keep_the_drawn_gap(spark, label, least, most, rate):
+    gaps = fitted(spark, spousal_age_gaps=("age_gap_bracket string, weight long", [(label, 5), ("3_to_5", 0)]))
+    ages = values(households.assign_adult_ages(many(spark, relationship="spouse", hh_age=40), gaps), "age")
+    assert least <= ages.min() and ages.max() <= most
+    if rate:
+        assert ages.min() == least and ages.max() == most
+        assert (ages == most).all() if rate == 1 else assert_rate(ages == most, rate) is None
+
+
+def test_relatives_ages(spark):
+    dists = fitted(spark, employment_by_age=EMPLOYMENT)
+    parents = values(households.assign_adult_ages(many(spark, relationship="parent", hh_age=60), dists), "age")
+    assert (parents.min(), parents.max()) == (78, 95)
+    others = values(households.assign_adult_ages(many(spark, relationship="other_relative", hh_age=60), dists), "age")
+    for low, high, weight in ((18, 24, 100), (25, 64, 300), (65, 200, 100)):
+        assert_rate(others.between(low, high), weight / 500)
+
+
+def test_couples_take_their_sexes_from_one_pattern(spark):
+    dists = fitted(spark, couple_sex_patterns=("couple_type string, sex_pattern string, weight long", [
+        ("married", "M_F", 60), ("married", "F_M", 30), ("married", "F_F", 10), ("married", "M_M", 0), ("unmarried", "M_M", 9)]))
+    heads = values(households.assign_householder_sex(many(spark, pattern="unmarried_partners"), dists), "hh_sex")
+    assert_shares(heads, {"M": 60, "F": 40})
+    for relationship, first, weights in (("spouse", "F", {"M": 30, "F": 10}), ("unmarried_partner", "M", {"M": 1}),
+                                         ("householder", "F", {"F": 1}), ("other_relative", "M", {"M": 1, "F": 1})):
+        people = many(spark, relationship=relationship, hh_sex=first)
+        assert_shares(values(households.assign_adult_sex(people, dists), "sex"), weights)
+    assert_shares(values(households.assign_adult_sex(many(spark, relationship="spouse", hh_sex="F"), Distributions({})), "sex"), {"M": 1})
+
+
+def test_race_and_origin_by_age_with_fallbacks(spark):
+    dists = fitted(spark, race_by_age=("age_bracket string, race string, weight long", [("18-34", "black", 1), ("18-34", "asian", 3)]),
+                   race_distribution=("race string, weight long", [("white", 4), ("other", 1), ("asian", 0)]),
+                   hispanic_origin_by_age=("age_bracket string, hispanic_origin string, weight long",
+                                           [("35+", "hispanic", 3), ("35+", "not_hispanic", 1)]))
+    for age, races, hispanic in ((30, {"black": 1, "asian": 3}, 0.18), (35, {"white": 4, "other": 1}, 0.75)):
+        people = many(spark, age=age)
+        assert_shares(values(households.assign_race(people, dists), "race"), races)
+        assert_rate(values(households.assign_hispanic_origin(people, dists), "hispanic_origin"), hispanic)
+    assert set(values(households.assign_race(many(spark, age=30), Distributions({})), "race")) == {"white"}
+
+
+@pytest.mark.parametrize("age, sex, weights", [
+    (24, "M", {"employed": 30, "unemployed": 10}), (25, "F", {"armed_forces": 1}), (130, "F", {"not_in_labor_force": 1}),
+    (70, "M", {"employed": 25, "not_in_labor_force": 75})])
+def test_employment_by_age_and_sex(spark, age, sex, weights):
+    people = many(spark, age=age, sex=sex)
+    assert_shares(values(households.assign_employment(people, fitted(spark, employment_by_age=EMPLOYMENT)), "employment_status"), weights)
+
+
+def test_education_and_disability_by_age(spark):
+    dists = fitted(spark, education_by_age=("age_bracket string, education_level string, weighted_count long",
+                                            [("18-24", "some_college", 7), ("18-24", "masters", 1)]),
+                   disability_by_age=("age_bracket string, disability_percentage double", [("18-24", 30.0)]))
+    for age, levels, disabled in ((20, {"some_college": 7, "masters": 1}, 0.3), (60, {
+            "high_school": 30, "some_college": 25, "bachelors": 25, "associates": 10, "masters": 10}, 0.2)):
+        assert_shares(values(households.assign_education(many(spark, age=age), dists), "education"), levels)
+        assert_rate(values(households.assign_disability(many(spark, age=age), dists), "has_disability"), disabled)
+
+
+WAGES = ("soc_code string, occupation_title string, employment_count long, p10_annual_wage long, p25_annual_wage long, "
+         "median_annual_wage long, p75_annual_wage long, p90_annual_wage long",
+         [("11-1011", "Heads", 10, 10, 25, 50, 75, 900_000), ("11-2011", "Aids", 30, 1, 2, 3, 4, 5), ("29-1141", "Nurses", 60, 0, 1, 1, 1, 1)])
+
+
+def test_occupations_by_education_then_by_employment(spark):
+    dists = fitted(spark, bls_occupation_wages=WAGES, education_occupation_probabilities=(
+        "education_level string, soc_major_group string, weighted_count long", [("hs_graduate", "11", 3), ("hs_graduate", "99", 1)]))
+    people = many(spark, education="high_school", bls_year=2022, employment_status="employed").withColumns(
+        {c: F.lit(None) for c in households.ADULT_COLUMNS if c not in (
+            "household_id", "draw_key", "state_code", "year", "bls_year", "member_idx", "education", "employment_status")})
+    # A group without wage rows takes any occupation of the state.
+    any_one, group = {"Heads": .1, "Aids": .3, "Nurses": .6}, {"Heads": .25, "Aids": .75, "Nurses": 0}
+    assert_shares(values(households.assign_occupation(people, dists), "occupation_title"),
+                  {k: .75 * group[k] + .25 * any_one[k] for k in any_one})
+    idle = people.withColumn("employment_status", F.lit("unemployed"))
+    assert households.assign_occupation(idle, dists).where("occupation_code is not null").isEmpty()
+
+
+def test_wages_follow_the_percentiles(spark):
+    dists = fitted(spark, bls_occupation_wages=WAGES, age_income_adjustments=("age_bracket string", [("18-24",)]))
+    people = many(spark, age=30, employment_status="employed", occupation_code="11-1011", bls_year=2022)
+    assert_shares(values(income.assign_wages(people, dists), "wage_income"), {10: .1, 25: .2, 50: .4, 75: .2, 500_000: .1})
+    other = people.withColumn("occupation_code", F.lit("11-9999"))  # the group's largest occupation stands in
+    assert_shares(values(income.assign_wages(other, dists), "wage_income"), {1: .1, 2: .2, 3: .4, 4: .2, 5: .1})
+    assert not values(income.assign_wages(people.withColumn("employment_status", F.lit("unemployed")), dists), "wage_income").any()
+    assert set(values(income.assign_wages(people.withColumn("age", F.lit(20)), Distributions({})), "wage_income")) == {27_000}
+
+
+@pytest.mark.parametrize("code, chance", [("33-1", .02), ("27-1", .30), ("55-1", .10), (None, .10)])
+def test_self_employment_by_group(spark, code, chance):
+    people = many(spark, age=30, employment_status="employed", occupation_code=code, wage_income=50_000)
+    paid = values(income.assign_self_employment(people), "self_employment_income")
+    assert_rate(paid > 0, chance)
+    assert 10_000 <= paid[paid > 0].min() and paid.max() < 40_000
+
+
+def test_unemployment_benefits(spark):
+    paid = values(income.assign_unemployment(many(spark, age=30, employment_status="unemployed", wage_income=0)), "wage_income")
+    assert_rate(paid > 0, .4)
+    assert 2_500 <= paid[paid > 0].min() and paid.max() <= 16_900
+    assert set(values(income.assign_unemployment(many(spark, age=30, employment_status="employed", wage_income=7)), "wage_income")) == {7}
+
+
+def assert_mean(found, mean, deviation):
+    assert abs(found.mean() - mean) <= 4 * deviation / len(found) ** 0.5 + 1  # amounts are cut to whole dollars
+
+
+def test_pensions_follow_the_bracket_means(spark):
+    table = ("age_bracket string, mean_amount double", [("62-69", 10_000.0)])
+    dists = fitted(spark, social_security=table, retirement_income=table)
+    old = many(spark, age=65, has_disability=False, occupation_code="11-1")
+    assert_mean(values(income.assign_social_security(old, dists), "social_security_income"), 10_000, 2_000)
+    paid = values(income.assign_retirement(old, dists), "retirement_income")
+    assert_rate(paid > 0, .65)
+    assert_mean(paid[paid > 0], 10_000, 2_500)
+    for young in (many(spark, age=50, has_disability=True, occupation_code="11-1"),):
+        assert not values(income.assign_social_security(young, dists), "social_security_income").any()
+        assert not values(income.assign_retirement(young, dists), "retirement_income").any()
+
+
+@pytest.mark.parametrize("age, wage, chance", [(30, 0, .10), (46, 60_000, .30), (70, 200_000, .80)])
+def test_investment_income(spark, age, wage, chance):
+    dists = fitted(spark, interest_and_dividend_income=("income_bracket string, weight long", [("$1-500", 1), ("$1K-5K", 1)]))
+    people = many(spark, age=age, wage_income=wage, self_employment_income=0, social_security_income=0, retirement_income=0)
+    found = income.assign_investment(people, dists).select("interest_income", "dividend_income").toPandas()
+    total = found.sum(axis=1)
+    assert_rate(total > 0, chance)
+    paid = found[total >= 990]
+    assert_rate(total[total > 0] < 500, .5)
+    assert ((paid.interest_income + 1) / total[paid.index]).min() >= .3 and (paid.interest_income / total[paid.index]).max() <= .51
+
+
+def test_other_income_takes_the_first_row(spark):
+    dists = fitted(spark, other_income_by_employment_status=("employment_status int, income_bracket string, mean_amount double",
+                                                             [(6, "$1-1K", 9.0), (1, "$1-1K", 5_000.0)]))
+    paid = values(income.assign_other_income(many(spark, age=30), dists), "other_income")
+    assert_rate(paid > 0, .08)
+    assert_mean(paid[paid > 0], 5_000, 1_500)
+
+
+def test_owners_by_cell_then_by_income_then_by_age(spark):
+    ages, incomes = BINS["tenure_age"][1], BINS["tenure_income"][1]
+    rows = [(ages[0], incomes[0], "owner_free_clear", 1), (ages[0], incomes[0], "renter", 3),
+            (ages[-1], incomes[0], "owner_with_mortgage", 6), (ages[0], incomes[-1], "renter", 5)]
+    dists = fitted(spark, homeownership_rates=("age_bracket string, income_bracket string, tenure string, weighted_count long", rows))
+    # Its own cell; no cell but the income bracket; neither, so the age bracket.
+    for age, earned, chance in ((20, 1_000, 1 / 4), (50, 1_000, 7 / 10), (20, 60_000, 1 / 9)):
+        homes = many(spark, householder_age=age, total_household_income=earned, has_householder=True)
+        assert_rate(values(expenses.assign_homeownership(homes, dists), "is_owner"), chance)
+    nobody = many(spark, householder_age=20, total_household_income=1_000, has_householder=False)
+    assert not values(expenses.assign_homeownership(nobody, dists), "is_owner").any()
+    bare = many(spark, householder_age=30, total_household_income=60_000, has_householder=True)
+    assert_rate(values(expenses.assign_homeownership(bare, Distributions({})), "is_owner"), .37)
+
+
+def test_housing_costs_follow_the_bracket_means(spark):
+    table = ("income_bracket string, mean_amount double", [("<$25K", 4_000.0)])
+    dists = fitted(spark, property_taxes=table, mortgage_interest=table)
+    owners = many(spark, is_owner=True, householder_age=70, total_household_income=10_000)
+    taxes = values(expenses.assign_property_tax(owners, dists), "property_taxes")
+    assert taxes.min() >= 500
+    assert_mean(taxes, 4_000, 1_000)
+    interest = values(expenses.assign_mortgage_interest(owners, dists), "mortgage_interest")
+    assert_rate(interest == 0, .4)
+    assert_mean(interest[interest > 0], 4_000, 1_200)
+
+
+def test_tuition_is_paid_by_three_in_five(spark):
+    paid = values(expenses.assign_tuition(many(spark, _students=1, _tuition_sum=9_000)), "education_expenses")
+    assert_shares(paid, {9_000: 3, 0: 2})
+    assert not values(expenses.assign_tuition(many(spark, _students=0, _tuition_sum=0)), "education_expenses").any()
+
+
+# --- children -------------------------------------------------------------------
+
+def test_child_counts_are_drawn_and_clamped(spark):
+    dists = fitted(spark, children_by_parent_age=("parent_age_bracket string, num_children int, weight long",
+                                                  [("25-34", 0, 1), ("25-34", 2, 2), ("25-34", 9, 1)]))
+    homes = many(spark, pattern="single_parent", multigenerational_subpattern=None)
+    profile = homes.select("household_id", F.lit(30).alias("youngest_age"), F.lit(1).alias("n_adults"))
+    assert_shares(values(children.assign_child_count(homes, profile, dists), "child_count"), {1: 1, 2: 2, 4: 1})
+    single = homes.withColumn("pattern", F.lit("single_adult"))
+    assert not values(children.assign_child_count(single, profile, dists), "child_count").any()
+
+
+def test_child_ages_stay_below_their_parents(spark):
+    kids = many(spark, relationship="biological_child", youngest_age=20, oldest_age=60)
+    dists = fitted(spark, child_age_distributions=("parent_age_bracket string, child_age_group string, weight long",
+                                                   [("18-24", "0-2", 1), ("18-24", "14-17", 1)]))
+    ages = values(children.assign_child_age(kids, dists), "age")
+    assert_rate(ages == 6, .5)  # twenty less fourteen is the highest age
+    assert set(ages) == {0, 1, 2, 6}
+
+
+@pytest.mark.parametrize("races, hispanic, weights", [
+    (["asian", "asian"], True, {"asian": 1}), (["asian", "black"], False, {"two_or_more": .7, "asian": .15, "black": .15}),
+    ([None], False, {"two_or_more": 1})])
+def test_children_inherit(spark, races, hispanic, weights):
+    kids = many(spark, any_hispanic=hispanic).withColumn("adult_races", F.array(*(F.lit(r).cast("string") for r in races)))
+    found = children.inherit_demographics(kids).toPandas()
+    assert_shares(found["race"], weights)
+    assert_shares(found["sex"], {"M": 1, "F": 1})
+    assert_rate(found["hispanic_origin"], .9) if hispanic else None
+    assert hispanic or not found["hispanic_origin"].any()
+    assert not found["has_disability"].any()
+
+
+# --- roll-ups -------------------------------------------------------------------
+
+def test_summaries(spark):
+    people = spark.createDataFrame([("a", 0, "householder", 70, "employed", 10, None), ("a", 1, "spouse", 17, None, 5, 2),
+                                    ("b", 0, "parent", 18, "unemployed", None, None)],
+                                   "household_id string, member_idx int, relationship string, age int, employment_status string, "
+                                   "wage_income long, other_income long")
+    people = people.withColumns({c: F.lit(None).cast("long") for c in income.INCOME_COLUMNS if c not in people.columns})
+    persons = {(r[0], r[1]): tuple(r)[2:] for r in summary.person_summary(people).collect()}
+    assert persons == {("a", 0): (10, True, False, True, True), ("a", 1): (7, False, True, None, False), ("b", 0): (0, True, False, False, False)}
+    homes = {r[0]: tuple(r)[1:] for r in summary.household_summary(people).collect()}
+    assert homes == {"a": (17, 1, 1, True, True, 0), "b": (0, 1, 0, False, False, None)}
+
+
+def test_pattern_catalog(spark):
+    patterns = fitted(spark, household_patterns=("pattern string, weight long", [("single_parent", 1), ("unheard_of", 2)])).get("household_patterns")
+    assert [tuple(r)[2:] for r in summary.pattern_catalog(patterns).orderBy("rank").collect()] == [
+        ("unheard_of", 2, 66.67, "medium", [0, 3], 1), ("single_parent", 1, 33.33, "simple", [1, 4], 2)]
