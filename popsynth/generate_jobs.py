@@ -15,7 +15,7 @@ from popsynth import jobs
 from popsynth.catalog_jobs import input_state, run_folder
 from popsynth.codebook import OPTIONAL_INPUTS
 from popsynth.plans import distributions as dist_mod
-from popsynth.plans import fidelity, population, requests, summary
+from popsynth.plans import fidelity, population, requests, summary, taxes
 
 # Fitted tables and drawn populations of a session, by the state of the input
 # files, so that stage jobs that follow each other share their phases.
@@ -349,6 +349,12 @@ def generate_population(spark, data_dir):
     return summary.nest_households(pop.households, pop.persons)
 
 
+def tax_returns(spark, data_dir, count=None, seed=0):
+    """The federal return of every filing unit among generated households of all vintages."""
+    pop = _by_vintage(spark, data_dir, count, seed).finished()
+    return taxes.tax_returns(pop.households, pop.persons)
+
+
 def fit_and_generate(spark, data_dir):
     """End to end: land the raw inputs, fit every vintage, publish the tables,
     read the published set back and generate households for every servable

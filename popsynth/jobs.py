@@ -18,7 +18,7 @@ from popsynth.functions.recode import (education_level, employment_label,
 from popsynth.operators import sampling, survey
 from popsynth.operators.lookup import (bracket_arrays, checked_broadcast,
                                        first_holding, literal_brackets)
-from popsynth.plans import fit, revisions
+from popsynth.plans import crosscheck, fit, revisions
 from popsynth.schemas import OPTIONAL_SCHEMAS, REQUEST_SCHEMA
 from popsynth.functions.draws import keyed_uniform
 from popsynth.operators.sampling import impute_age, impute_amount
@@ -366,3 +366,8 @@ def reconcile_microdata(spark, data_dir):
 def area_profiles(spark, data_dir):
     """Households, owner share and median income of regions and state batches by year."""
     return survey.area_profiles(housing(spark, data_dir, "TEN between 1 and 4"))
+
+
+def occupation_crosscheck(spark, data_dir):
+    """Workers and wages of the survey next to the wage sheet, by occupation group."""
+    return crosscheck.occupation_crosscheck(persons(spark, data_dir, "ESR IN (1, 2)"), wage_sheet(spark, data_dir))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from popsynth.plans import distributions as dist_mod
-from popsynth.plans import population, requests, summary
+from popsynth.plans import population, requests, summary, taxes
 from popsynth.schemas import REQUEST_SCHEMA
 
 
@@ -148,3 +148,10 @@ def test_generation_balance_accounts_for_free_requests(generated, dists, vintage
     assert abs(out["generated_percentage"].sum() - 100.0) < 0.05
     drawn = out[out["generated_households"] > 0]
     assert drawn["fitted_percentage"].notna().all()
+
+
+def test_every_member_is_on_one_tax_return(generated):
+    _, pop = generated
+    returns = taxes.tax_returns(pop.households, pop.persons).toPandas()
+    filed = sorted((r.household_id, m["member_idx"]) for r in returns.itertuples() for m in r.members)
+    assert filed == sorted(map(tuple, pop.persons.select("household_id", "member_idx").collect()))

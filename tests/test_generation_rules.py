@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from popsynth.codebook import BINS
-from popsynth.plans import children, expenses, fidelity, households, income, summary
+from popsynth.plans import children, expenses, fidelity, households, income, summary, taxes
 from popsynth.plans.distributions import Distributions
 
 N = 20_000
@@ -448,3 +448,18 @@ def test_pattern_catalog(spark):
     patterns = fitted(spark, household_patterns=("pattern string, weight long", [("single_parent", 1), ("unheard_of", 2)])).get("household_patterns")
     assert [tuple(r)[2:] for r in summary.pattern_catalog(patterns).orderBy("rank").collect()] == [
         ("unheard_of", 2, 66.67, "medium", [0, 3], 1), ("single_parent", 1, 33.33, "simple", [1, 4], 2)]
+
+
+def test_tax_returns(spark):
+    # Made-up households: a couple with a working child and a grandfather, and a single parent.
+    people = [("a", 0, "householder", 40, 100_000, 1_000), ("a", 1, "spouse", 39, 50_000, None), ("a", 2, "parent", 70, 60_000, None),
+              ("a", 3, "biological_child", 17, 9_000, None), ("b", 0, "householder", 30, 20_000, 500), ("b", 1, "biological_child", 2, 0, None)]
+    persons = spark.createDataFrame(people, "household_id string, member_idx int, relationship string, age int, total_income long, "
+                                            "ira_contributions long").withColumns(dict.fromkeys(taxes.ABOVE_THE_LINE[:2], F.lit(0)))
+    homes = spark.createDataFrame([("a", "CA", 2022, 30_000), ("b", "TX", 2021, 5)],
+                                  "household_id string, state string, year int, total_itemized_deductions long")
+    found = taxes.tax_returns(homes, persons).drop("members").collect()
+    assert sorted(map(tuple, found)) == [
+        ("a", "CA", 2022, 0, "married_filing_jointly", 1_000, 149_000, 30_000, 30_000, 119_000, 2_200 + 8_094 + 6_501),
+        ("a", "CA", 2022, 2, "single", 0, 60_000, None, 13_850, 46_150, 1_100 + 4_047 + 313),
+        ("b", "TX", 2021, 0, "head_of_household", 500, 19_500, 5, 20_800, 0, 0)]
