@@ -23,11 +23,17 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 NARRATORS = ("system",)
 
 
+def harmless(said: str | None) -> str:
+    """Words or names without turn marks: one in them is parted by a space, so it ends or forges no turn."""
+    return (said or "").replace("<|im_", "<| im_")
+
+
 def render(turns: Iterable[tuple[str | None, str | None]], speaker: str,
            narrators: tuple[str, ...] = NARRATORS) -> tuple[str, list[tuple[int, int]]]:
     """The text of (speaker, words) turns as ``speaker`` sees them, and the spans to learn.
 
-    A span covers the speaker's words and the mark that ends the turn.
+    A span covers the speaker's words and the mark that ends the turn.  Turn
+    marks in words and names are made harmless, and a name stays on its line.
     """
     parts, spans, at = [], [], 0
     for name, words in turns:
@@ -36,8 +42,8 @@ def render(turns: Iterable[tuple[str | None, str | None]], speaker: str,
         elif name in narrators:
             head = f"{OPEN}{name}\n"
         else:
-            head = f"{OPEN}user name={name or 'unknown'}\n"
-        body = (words or "") + CLOSE
+            head = f"{OPEN}user name={' '.join(harmless(name).split()) or 'unknown'}\n"
+        body = harmless(words) + CLOSE
         if name == speaker:
             spans.append((at + len(head), at + len(head) + len(body)))
         parts += head, body

@@ -59,10 +59,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens as sequences of power-of-two length, up to 4096."""
-    packed = packing.pack_documents(table(spark, data_dir, "documents"),
-                                    tokenizer_file("word_bpe_49k.json"), end_id=2)
-    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+    """Every document's tokens as sequences of power-of-two length, up to 4096, read from buckets by length."""
+    path = f"{shared_dir(spark)}/popsynth-sequences/{uuid.uuid4().hex}"
+    packing.write_length_buckets(packing.pack_documents(
+        table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2), path)
+    return packing.read_length_buckets(spark, path).select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
 

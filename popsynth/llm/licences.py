@@ -31,6 +31,10 @@ NOTICES = {
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "GNU General Public License Version 3, 29 June 2007",
                 "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-2.0": ["This work is licensed under the GNU Library General Public License, version 2.",
+                 "GNU Library General Public License Version 2, June 1991",
+                 "GNU Library General Public License as published by the Free Software Foundation; "
+                 "either version 2 of the License"],
     "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999",
                  "GNU Lesser General Public License as published by the Free Software Foundation; "
                  "either version 2.1 of the License"],
@@ -42,14 +46,28 @@ NOTICES = {
                  "either version 3 of the License"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "Mozilla Public License Version 2.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "BSD-3-Clause": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software",
+                     "Licensed under the BSD 3-Clause License."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
                      "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.",
+                     "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.",
+                        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.",
+                        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
 }
+#: A licence whose text holds all of another's, and one clause more.
+INCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}
+#: Words that turn a notice round, also with some of the usual words between.
+DENIALS = ("not", "never", "nor")
+BETWEEN = ("a", "available", "by", "covered", "distributed", "is", "licensed", "published", "released", "the", "this", "under", "work")
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 
@@ -138,15 +156,22 @@ def _near_notices(text: Column, weights: dict[str, float], threshold: float) ->
     naming = F.array(*(F.array(*map(F.lit, _naming_terms(*x))).cast("array<string>") for x in notices))
     weight = _map({t: w for t, w in weights.items() if t})
 
+    def denied(own: Column, start: Column) -> Column:
+        """Whether the last word of note before a passage is a denial."""
+        first = F.greatest(start - 6, F.lit(1))
+        telling = F.filter(F.slice(own, first, start - first), lambda t: ~t.isin(*BETWEEN))
+        return F.coalesce(F.try_element_at(telling, F.lit(-1)).isin(*DENIALS), F.lit(False))
+
     def passages(own: Column) -> Column:
         hits = F.filter(F.transform(own, lambda t, i: F.struct(t.alias("term"), i.alias("at"))),
                         lambda x: x["term"].isin(list(places)))
         starts = F.array_distinct(F.flatten(F.transform(hits, lambda x: F.transform(
             F.element_at(begins, x["term"]), lambda p: F.struct(
                 p["notice"].alias("notice"), F.greatest(x["at"] - p["offset"] + 1, F.lit(1)).alias("start"))))))
-        cut = F.array_distinct(F.transform(starts, lambda s: F.struct(
+        cut = F.array_distinct(F.transform(F.filter(starts, lambda s: ~denied(own, s["start"])), lambda s: F.struct(
             s["notice"].alias("notice"), F.slice(own, s["start"], F.get(sizes, s["notice"])).alias("terms"))))
-        return F.filter(cut, lambda x: F.size(F.array_except(F.get(naming, x["notice"]), x["terms"])) == 0)
+        return F.filter(cut, lambda x: (F.size(F.array_except(F.get(naming, x["notice"]), x["terms"])) == 0)
+                        & (~x["terms"].getItem(0).isin(*DENIALS)))
 
     def compared(passage: Column) -> Column:
         vector = F.get(vectors, passage["notice"])
@@ -197,10 +222,15 @@ def own_licences(files: DataFrame, weights: dict[str, float], threshold: float =
                                                                F.lit(weights[""])), F.lit(2)))
         return F.struct((x["dot"] / F.sqrt(x["known"] + more)).alias("score"), x["name"].alias("name"))
 
-    best = found.select("row", F.array_max(F.transform("near", scored)).alias("best"))
-    sure = F.col("best.score") >= threshold
-    return best.select(*(F.col("row")[c].alias(c) for c in kept), F.when(sure, F.col("best.name")).alias("own_licence"),
-                       F.when(sure, F.col("best.score")).alias("own_score"))
+    # A licence that is part of another one found in the same file does not count.
+    sure = F.filter(F.transform("near", scored), lambda x: x["score"] >= threshold)
+    found = found.select("row", sure.alias("sure"))
+    for whole, part in INCLUDES.items():
+        both = F.exists("sure", lambda x: x["name"] == whole)
+        found = found.withColumn("sure", F.when(both, F.filter("sure", lambda x: x["name"] != part)).otherwise(F.col("sure")))
+    best = found.select("row", F.array_max("sure").alias("best"))
+    return best.select(*(F.col("row")[c].alias(c) for c in kept), F.col("best.name").alias("own_licence"),
+                       F.col("best.score").alias("own_score"))
 
 
 def scan_licences(files: DataFrame, threshold: float = 0.75, id_column: str = "doc_id",

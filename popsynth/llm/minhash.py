@@ -33,11 +33,14 @@ def with_fingerprint(docs: DataFrame, text_column: str, name: str) -> DataFrame:
 
     Texts of fewer words than a shingle have one shingle of all their words.
     All texts without a word share one fingerprint; a null text is such a text.
-    Equal texts have equal fingerprints.
+    Equal texts have equal fingerprints.  All other columns stay as they are;
+    one called ``name`` is replaced.
     """
-    words, hashes, least = f"{name}_words", f"{name}_hashes", f"{name}_least"
+    words, hashes, least = "words", "hashes", "least"
     text = F.btrim(F.coalesce(docs[text_column], F.lit("")), F.lit(" \t\n\v\f\r"))
-    docs = docs.withColumn(words, F.transform(F.split(text, SPACE), lambda w: F.xxhash64(w)))
+    kept = [c for c in docs.columns if c != name]
+    docs = docs.select(F.struct(*kept).alias("row"), text.alias("text"))
+    docs = docs.withColumn(words, F.transform(F.split("text", SPACE), lambda w: F.xxhash64(w)))
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE, F.lit(0)))
     docs = docs.withColumn(hashes, F.sort_array(F.transform(
         starts, lambda i: F.xxhash64(*(F.get(F.col(words), i + k) for k in range(SHINGLE))))))
@@ -56,7 +59,7 @@ def with_fingerprint(docs: DataFrame, text_column: str, name: str) -> DataFrame:
     # The map is an array's only element, so it is built once and not for every bin.
     digits = F.transform(F.array(filled), lambda low: F.array_join(F.transform(
         every_bin, lambda k: F.hex(F.coalesce(F.try_element_at(low, k), borrowed(k)))), ""))
-    return docs.withColumn(name, F.lower(digits[0])).drop(words, hashes, least)
+    return docs.select("row", F.lower(digits[0]).alias("digits")).select("row.*", F.col("digits").alias(name))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -124,6 +124,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, longest: i
                     F.lit(0).cast("bigint").alias("offset")))
 
 
+def read_length_buckets(spark: SparkSession, path: str, length: int | None = None, id_column: str = "doc_id",
+                        id_type: str = "bigint") -> DataFrame:
+    """The pieces that ``write_length_buckets`` wrote, of one length if given: only that folder is read."""
+    pieces = spark.read.schema(f"{id_column} {id_type}, start bigint, length bigint, token_ids binary, doc_tokens bigint, "
+                               "sequence_id bigint, offset bigint, bucket bigint").parquet(path)
+    return (pieces if length is None else pieces.where(F.col("bucket") == length)).drop("bucket")
+
+
 def write_length_buckets(pieces: DataFrame, path: str) -> None:
     """Write pieces as one Parquet folder per length, for batches of equal shape."""
     (pieces.withColumn("bucket", F.col("length")).hint("rebalance", "bucket")

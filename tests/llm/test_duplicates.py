@@ -110,3 +110,11 @@ def test_fingerprints_of_odd_texts(odd_docs, no_docs):
         by_text.setdefault((r["text"] or "").strip(), set()).add(r["print"])
     assert all(len(x) == 1 for x in by_text.values()) and len(set.union(*by_text.values())) == len(by_text)
     assert minhash.with_fingerprint(no_docs, "text", "print").where(F.col("print").isNull()).isEmpty()
+
+
+def test_fingerprints_keep_all_other_columns(spark):
+    docs = spark.createDataFrame([(1, "a b", "w", "old", 7)], "row int, text string, words string, print string, least int")
+    found = minhash.with_fingerprint(docs, "text", "print")
+    assert sorted(found.columns) == sorted(docs.columns)
+    assert found.drop("print").first().asDict() == {"row": 1, "text": "a b", "words": "w", "least": 7}
+    assert len(found.first()["print"]) == 128

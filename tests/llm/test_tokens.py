@@ -70,8 +70,12 @@ def test_packing_cuts_the_librarys_ids_into_powers_of_two(odd_docs, words):
 def test_length_buckets_hold_pieces_of_one_length(spark, odd_docs, words, scratch_dir):
     packed = packing.pack_documents(odd_docs, words, end_id=2)
     packing.write_length_buckets(packed, f"{scratch_dir}/buckets")
-    back = spark.read.parquet(f"{scratch_dir}/buckets")
-    assert back.count() == packed.count() and back.where("bucket != length").isEmpty()
+    whole = sorted(map(str, packed.collect()))
+    assert sorted(map(str, packing.read_length_buckets(spark, f"{scratch_dir}/buckets").collect())) == whole
+    ones = packing.read_length_buckets(spark, f"{scratch_dir}/buckets", length=1)
+    assert ones.count() == packed.where("length = 1").count() and ones.where("length != 1").isEmpty()
+    packing.write_length_buckets(packed.limit(0), f"{scratch_dir}/none")
+    assert packing.read_length_buckets(spark, f"{scratch_dir}/none").isEmpty()
 
 
 def test_empty_tables_give_empty_results(no_docs, model, words):
