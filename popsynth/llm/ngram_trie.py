@@ -11,13 +11,13 @@ vector and comparing the few low parts between them.
   first value of each pair's children is a monotone pointer, itself coded the
   same way.
 
-Probabilities and back-off weights are quantised to 256 values per level.  All
-look-ups take arrays, so that numpy does the work for a whole batch of texts.
+Probabilities and back-off weights are quantised to steps of 1/4096 in log10.
+All look-ups take arrays, so that numpy does the work for a whole batch of texts.
 """
 
 from __future__ import annotations
 
-import json
+import mmap
 
 import numpy as np
 
@@ -58,7 +58,8 @@ class EliasFano:
     def build(cls, values: np.ndarray, universe: int) -> EliasFano:
         values, n = np.asarray(values, np.int64), len(values)
         low_bits = max(0, (universe // max(n, 1)).bit_length() - 1)
-        low = ((values[:, None] >> np.arange(low_bits)) & 1).astype(np.uint8).ravel()
+        low = np.unpackbits(values.astype("<i8").view(np.uint8).reshape(n, 8), axis=1, bitorder="little")
+        low = low[:, :low_bits].ravel()
         high = np.zeros(n + (universe >> low_bits) + 2, np.uint8)
         high[(values >> low_bits) + np.arange(n)] = 1
         words = _bits_to_words(high)
@@ -101,108 +102,92 @@ class EliasFano:
         return np.where((at < self.size) & (self.get(inside) == values), at, -1)
 
 
-def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A table of at most 256 values, and for each value its nearest place there."""
-    table = np.unique(values)
-    if len(table) > 256:
-        table = np.unique(np.quantile(values, (np.arange(256) + 0.5) / 256))
-    if not len(table):
-        return np.zeros(1), np.zeros(0, np.uint8)
-    up = np.clip(np.searchsorted(table, values), 1, max(len(table) - 1, 1))
-    near = np.where(values - table[up - 1] <= table[np.minimum(up, len(table) - 1)] - values, up - 1, up)
-    return table, np.minimum(near, len(table) - 1).astype(np.uint8)
+#: Steps of quantised logarithms in a power of ten; the least that can be stored is 10 ** -16.
+STEPS = 4096
+
+
+def quantise(chances: np.ndarray) -> np.ndarray:
+    """The log10 of probabilities in steps of 1 / ``STEPS``, negated, in 16 bits."""
+    return np.minimum(np.rint(np.log10(chances) * -STEPS), 65535).astype(np.uint16)
 
 
 class NgramTrie:
-    """Log10 probabilities of word classes after up to two others.
+    """Log10 probabilities of words after up to two others.
 
-    ``classes`` counts all classes, including the start mark, which is the last.
+    Words are numbers below ``words``; the start mark is the last of them.
     """
 
     def __init__(self, parts: dict[str, np.ndarray]):
         self.parts = parts
-        self.classes = len(parts["single"])
+        self.words = len(parts["single"])
         self.level = {name: EliasFano({k.split(".")[1]: v for k, v in parts.items() if k.startswith(f"{name}.")})
                       for name in ("pairs", "first", "triples")}
 
     @classmethod
-    def build(cls, singles: np.ndarray, pairs: tuple[np.ndarray, np.ndarray],
-              triples: tuple[np.ndarray, np.ndarray], after_one: np.ndarray,
-              after_two: dict[int, int], discount: float = 0.75) -> NgramTrie:
-        """Smooth counts by absolute discounting and lay out the levels.
-
-        ``pairs`` and ``triples`` are sorted keys (base ``classes``) with their
-        counts.  ``after_one`` and ``after_two`` say how many words follow a
-        class or a pair in all, so what is not listed keeps its share.
+    def build(cls, single: np.ndarray, follow: np.ndarray, pairs: tuple[np.ndarray, np.ndarray],
+              triples: tuple[np.ndarray, np.ndarray], strength: float) -> NgramTrie:
+        """Smooth counts towards shorter contexts and lay out the levels.
+
+        ``single`` has the probability of each word by itself and ``follow``
+        how many words follow it in all.  ``pairs`` are sorted keys (``context
+        * words + word``) with their counts; ``triples`` likewise, their
+        context being the place of a pair in ``pairs``.  A shorter context
+        weighs as much as ``strength`` occurrences of the longer one.  So the
+        chances after any context add up to one, and a context needs its own
+        count only, not a list of all that follows it.
         """
-        n = len(singles)
-        single = (singles + 0.1) / (singles.sum() + 0.1 * n)
-
+        n = len(single)
         (pair, pair_count), (triple, triple_count) = pairs, triples
         context, word = pair // n, pair % n
-        seen = (pair_count - discount) / after_one[context]
-        rest_one = np.clip(1 - np.bincount(context, seen, n), 1e-9, 1)
-        pair_chance = seen + rest_one[context] * single[word]
+        pair_chance = (pair_count + strength * single[word]) / (follow[context] + strength)
 
-        # The ranks of words among the successors of the class before them.
+        # The ranks of words among the successors of the word before them.
         starts = np.searchsorted(pair, np.arange(n + 1) * n)
-        above = np.searchsorted(pair, triple // n)  # the pair that the third word follows
-        inner = np.searchsorted(pair, triple % (n * n))
-        follow = np.array([after_two[k] for k in (triple // n).tolist()], float)
-        seen = (triple_count - discount) / np.maximum(follow, 1)
-        rest_two = np.clip(1 - np.bincount(above, seen, len(pair)), 1e-9, 1)
-        triple_chance = seen + rest_two[above] * pair_chance[inner]
+        above, last = triple // n, triple % n
+        middle = word[above]
+        inner = np.searchsorted(pair, middle * n + last)
+        triple_chance = (triple_count + strength * pair_chance[inner]) / (pair_count[above] + strength)
         width = np.diff(starts)[word]
         first = np.concatenate([[0], np.cumsum(width + 1)])  # strictly rising, also without successors
-        parts = {"single": np.log10(single), "rest_one": np.log10(rest_one), "starts": starts}
-        for name, values in (("pair", pair_chance), ("rest_two", rest_two), ("triple", triple_chance)):
-            parts[f"{name}_table"], parts[f"{name}_code"] = quantise(np.log10(values))
+        parts = {"single": np.log10(single), "rest_one": np.log10(strength / (follow + strength)), "starts": starts,
+                 "pair": quantise(pair_chance), "rest_two": quantise(strength / (pair_count + strength)),
+                 "triple": quantise(triple_chance)}
         for name, values, universe in (("pairs", pair, n * n), ("first", first, int(first[-1]) + 1),
-                                       ("triples", first[above] + inner - starts[triple // n % n],
-                                        int(first[-1]) + 1)):
+                                       ("triples", first[above] + inner - starts[middle], int(first[-1]) + 1)):
             parts |= {f"{name}.{k}": v for k, v in EliasFano.build(values, universe).parts.items()}
         return cls(parts)
 
-    def log_chances(self, classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """The log10 chance of each class after those before it; ``begins`` marks first words."""
-        p, n = self.parts, self.classes
-        before = np.concatenate([[n - 1], classes[:-1]])
+    def log_chances(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The log10 chance of each word after those before it; ``begins`` marks first words."""
+        p, n = self.parts, self.words
+        before = np.concatenate([[n - 1], words[:-1]])
         before[begins] = n - 1
-        pair = self.level["pairs"].find(before * n + classes)
+        pair = self.level["pairs"].find(before * n + words)
         has = pair >= 0
-        chance = np.where(has, 0.0, p["rest_one"][before] + p["single"][classes])
-        chance[has] = p["pair_table"][p["pair_code"][pair[has]]]
+        chance = np.where(has, 0.0, p["rest_one"][before] + p["single"][words])
+        chance[has] = p["pair"][pair[has]] / -STEPS
         # The pair before a word ends where the word's own pair begins.
         above = np.concatenate([[-1], pair[:-1]])
         above[begins] = -1
         deep = np.flatnonzero(above >= 0)
         out = chance.copy()
-        out[deep] += p["rest_two_table"][p["rest_two_code"][above[deep]]]
+        out[deep] -= p["rest_two"][above[deep]] / STEPS
         deep = deep[has[deep]]
         rank = pair[deep] - p["starts"][before[deep]]
         found = self.level["triples"].find(self.level["first"].get(above[deep]) + rank)
         hit = found >= 0
-        out[deep[hit]] = p["triple_table"][p["triple_code"][found[hit]]]
+        out[deep[hit]] = p["triple"][found[hit]] / -STEPS
         return out
 
 
-def to_bytes(arrays: dict[str, np.ndarray]) -> bytes:
-    """Arrays as one file: a header line with their places, then the data, aligned."""
-    places, data, at = {}, [], 0
+def memory_mapped(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Copies of arrays in one memory map of their own, which goes back to the system as a whole."""
+    places, size = {}, 0
+    for name, array in arrays.items():
+        places[name] = size
+        size += -(-array.nbytes // 8) * 8
+    space, out = mmap.mmap(-1, max(size, 1)), {}
     for name, array in arrays.items():
-        raw = np.ascontiguousarray(array).tobytes()
-        places[name] = (array.dtype.str, len(array), at)
-        raw += bytes(-len(raw) % 8)
-        data.append(raw)
-        at += len(raw)
-    header = json.dumps(places).encode()
-    return header + b" " * (-(len(header) + 1) % 8) + b"\n" + b"".join(data)
-
-
-def memory_mapped(path: str) -> dict[str, np.ndarray]:
-    """The arrays of such a file; the system reads their pages as they are needed."""
-    with open(path, "rb") as file:
-        header = file.readline()
-    data = np.memmap(path, np.uint8, "r")
-    return {name: data[len(header) + at:len(header) + at + size * np.dtype(kind).itemsize].view(kind)
-            for name, (kind, size, at) in json.loads(header).items()}
+        out[name] = np.frombuffer(space, array.dtype, len(array), places[name])
+        out[name][:] = array
+    return out

@@ -1,138 +1,187 @@
-"""Language-model scores of whole texts, with counts from the whole corpus.
+"""Language-model scores of whole texts, with counts of all n-grams of the corpus.
 
-The model predicts each word in two steps.  A trie of word classes (see
-``ngram_trie``) gives the chance of the word's class after the two words before
-it.  Each frequent word is a class by itself; all others share one, within
-which a word's chance follows from its own count.
+The model holds every word, pair and triple of words that occurs in learning,
+so it grows with the corpus.  No machine ever holds all of it:
 
-Classes and n-grams must make up a fixed share of the corpus to be listed.  So
-there are at most 1 / share of them, whatever the corpus, and the trie can be
-sent to every executor.  What is not listed keeps its probability as back-off
-mass.  The counts of rare words have no such bound; they are joined.
+1. Texts become blocks of a few megabytes, in which words are numbers.
+2. Each block lists its distinct n-grams once, with their counts.  Their hashes
+   decide which part of the model they belong to.
+3. Each part adds up the counts of all blocks and answers every block.
+4. Each block gets its answers, builds the trie of the n-grams that its own
+   texts can meet (see ``ngram_trie``) and scores them.
+
+A frequent word or passage is one entry for each block, however often it
+occurs, so no part gets more than its share.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from popsynth.llm.ngram_trie import NgramTrie, memory_mapped, to_bytes
-from popsynth.llm.text import map_texts
-from popsynth.session import materialize, shared_dir
+from popsynth.llm.ngram_trie import NgramTrie, memory_mapped
+from popsynth.llm.text import in_chunks
+from popsynth.session import materialize
 
-#: The mark after the last word of a text.  No word has a space in it.
-END = b" "
+#: Marks before the first and after the last word of a text.  No word has a space in it.
+START, END = b"  ", b" "
 SMOOTH = 0.1
+#: How many occurrences of a context its shorter form is worth.
+STRENGTH = 4.0
+#: N-grams in one part of the model, counted once for each block.
+PART_SIZE = 3_000_000
 
-CLASS_SHARE = 1e-4   # a word of its own class: at most 10,000
-NGRAM_SHARE = 2e-7   # a listed pair or triple: at most 5 million of each
-COMMON_SHARE = 2e-7  # a word whose count every executor holds: at most 5 million
-
-
-def token_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and end marks, and how many there are in each text."""
-    words, sizes = [], []
-    for text in texts:
-        own = text.encode().lower().split()
-        own.append(END)
-        words += own
-        sizes.append(len(own))
-    keys = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
-    return keys, np.array(sizes, np.int64)
-
-
-def _count(docs: DataFrame, text_column: str, keys_of: Callable[[list[str]], np.ndarray]) -> DataFrame:
-    """(key, held): how often each key occurs; tasks add up their own texts first."""
-    rows = docs.select(F.coalesce(docs[text_column], F.lit("")).alias("text"))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-
-        def added() -> pa.RecordBatch:
-            keys, held = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(held.astype(np.int64))],
-                                              names=["key", "held"])
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                waiting.append(keys_of(batch.column("text").slice(at, 500).to_pylist()))
-                size += len(waiting[-1])
-                if size > 8_000_000:
-                    yield added()
-                    waiting, size = [], 0
-        if waiting:
-            yield added()
+U64 = np.uint64
 
-    return (rows.mapInArrow(run, "key bigint, held bigint")
-            .groupBy("key").agg(F.sum("held").alias("held")))
 
+class Grams(NamedTuple):
+    """The distinct n-grams of a block, with how often each occurs in its texts to learn from.
 
-class Vocabulary:
-    """Counts and classes of the common words; class 0 is all words without their own."""
+    ``pairs`` are ``context * len(words) + word``.  The context of ``triples``
+    is the place of a pair.  The last word is the start mark.
+    """
 
-    def __init__(self, keys: np.ndarray, held: np.ndarray, classes: np.ndarray):
-        self.keys, self.held, self.classes = keys, held, classes
+    pairs: np.ndarray
+    triples: np.ndarray
+    held: np.ndarray  # of words, pairs and triples, one after another
+    keys: np.ndarray  # their hashes; those of single words are odd
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each key, and whether it is there."""
-        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
-        return at, self.keys[at] == keys
 
-    def classes_of(self, keys: np.ndarray) -> np.ndarray:
-        at, there = self.find(keys)
-        return np.where(there, self.classes[at], 0).astype(np.int64)
+def _mixed(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Hashes of ordered pairs of hashes."""
+    key = (one * U64(0x9E3779B97F4A7C15)) ^ (two + (one >> U64(29)))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        key = (key ^ (key >> U64(shift))) * U64(factor)
+    return key ^ (key >> U64(31))
 
 
 def _begins(sizes: np.ndarray) -> np.ndarray:
     return np.cumsum(sizes) - sizes
 
 
-def _triples(vocabulary: Vocabulary, classes: int) -> Callable[[list[str]], np.ndarray]:
-    """Makes the keys of all triples of classes in texts; the start mark comes before a text."""
-    def keys_of(texts: list[str]) -> np.ndarray:
-        keys, sizes = token_keys(texts)
-        own, begins = vocabulary.classes_of(keys), _begins(sizes)
-        one = np.concatenate([[0], own[:-1]])
-        one[begins] = classes - 1
-        two = np.concatenate([[0], one[:-1]])
-        two[begins] = classes - 1
-        return (two * classes + one) * classes + own
-    return keys_of
-
-
-def _columns(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The key and held columns of a table of bounded size, sorted by key."""
-    found = rows.select("key", "held").toArrow()
-    keys, held = (found.column(c).to_numpy() for c in ("key", "held"))
-    order = np.argsort(keys)
-    return keys[order], held[order]
-
-
-def _send(docs: DataFrame, data: bytes) -> str:
-    """Write a file to the shared folder and have Spark bring it to every executor."""
-    context, name = docs.sparkSession.sparkContext, f"ngrams-{uuid.uuid4().hex}"
-    path = context._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(docs.sparkSession)}/popsynth-models/{name}")
-    out = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
-    for at in range(0, len(data), 1 << 22):
-        out.write(bytearray(data[at:at + (1 << 22)]))
-    out.close()
-    context.addFile(path.toString())
-    return name
+def list_grams(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, learned: np.ndarray) -> Grams:
+    """The n-grams of a block of texts; ``words`` are hashes, ``tokens`` places in them."""
+    n, begins, learn = len(words), _begins(sizes), np.repeat(learned, sizes)
+    before = np.concatenate([[n - 1], tokens[:-1]])
+    before[begins] = n - 1
+    pairs, pair_at = np.unique(before * n + tokens, return_inverse=True)
+    inner = np.ones(len(tokens), bool)
+    inner[begins] = False
+    inner = np.flatnonzero(inner)
+    triples, triple_at = np.unique(pair_at[inner - 1] * n + tokens[inner], return_inverse=True)
+    singles = np.bincount(tokens[learn], minlength=n)
+    singles[n - 1] = learned.sum()
+    held = np.concatenate([singles, np.bincount(pair_at[learn], minlength=len(pairs)),
+                           np.bincount(triple_at[learn[inner]], minlength=len(triples))])
+    pair_keys = _mixed(words[pairs // n], words[pairs % n])
+    keys = np.concatenate([words | U64(1), pair_keys & ~U64(1),
+                           _mixed(pair_keys[triples // n], words[triples % n]) & ~U64(1)])
+    return Grams(pairs, triples, held, keys)
+
+
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of integers: first all lowest bytes, then all next ones, compressed."""
+    raw = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _from_planes(data: bytes, width: int) -> np.ndarray:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    values = np.zeros((len(raw) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(raw, np.uint8).reshape(width, -1).T
+    return values.view("<u8").ravel()
+
+
+def _blocks(docs: DataFrame, learn_from: Column, id_column: str, text_column: str) -> DataFrame:
+    """Texts as numbered words, a few megabytes in each row; a longer text has a row of its own."""
+    rows = docs.select(F.struct(docs[id_column].alias("id"), F.coalesce(learn_from, F.lit(False)).alias("learned"))
+                       .alias("doc"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
+    kind = rows.schema["doc"].dataType.simpleString()
 
-
-@lru_cache(maxsize=1)
-def _model(name: str) -> tuple[NgramTrie, Vocabulary]:
-    parts = memory_mapped(SparkFiles.get(name))
-    return (NgramTrie({k: v for k, v in parts.items() if not k.startswith("word_")}),
-            Vocabulary(parts["word_keys"], parts["word_held"], parts["word_classes"]))
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches):
+            number, tokens, sizes = {}, [], []
+            for text in batch.column("text").to_pylist():
+                own = text.encode().lower().split()
+                own.append(END)
+                tokens += [number.setdefault(word, len(number)) for word in own]
+                sizes.append(len(own))
+            words = np.fromiter(map(xxh64_intdigest, [*number, START]), U64, len(number) + 1)
+            docs_ = batch.column("doc")
+            learned = pc.struct_field(docs_, "learned").to_numpy(zero_copy_only=False).astype(bool)
+            learned_tokens = int(np.array(sizes)[learned].sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(docs_)], pa.int32()), docs_),
+                 pa.array([_planes(np.array(sizes), 8)], pa.binary()), pa.array([words.tobytes()], pa.binary()),
+                 pa.array([_planes(np.array(tokens), 4)], pa.binary()),
+                 pa.array([len(tokens)]), pa.array([learned_tokens])],
+                names=["docs", "sizes", "words", "tokens", "n_tokens", "n_learned"])
+
+    made = rows.mapInArrow(run, f"docs array<{kind}>, sizes binary, words binary, tokens binary, "
+                                "n_tokens bigint, n_learned bigint")
+    return materialize(made.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+
+
+def _grams_of(row: dict) -> tuple[Grams, np.ndarray, np.ndarray]:
+    """The n-grams, tokens and text sizes of a row of blocks."""
+    tokens, sizes = _from_planes(row["tokens"], 4).astype(np.int64), _from_planes(row["sizes"], 8).astype(np.int64)
+    learned = np.array([doc["learned"] for doc in row["docs"]], bool)
+    return list_grams(np.frombuffer(row["words"], U64), tokens, sizes, learned), tokens, sizes
+
+
+def _count_in_parts(blocks: DataFrame, parts: int) -> DataFrame:
+    """(block, part, distinct, totals): for each block, the counts of its n-grams in the whole corpus.
+
+    Within a part, 6 bytes of a hash tell n-grams apart.  ``totals`` are in the
+    order of the hashes.  ``distinct`` is how many learned words the part has,
+    told once.
+    """
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                grams = _grams_of(batch.slice(i, 1).to_pylist()[0])[0]
+                order = np.argsort(grams.keys)
+                keys, held = grams.keys[order], grams.held[order]
+                bounds = np.array([(part << 64) // parts for part in range(1, parts)], U64)
+                ends = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+                own = [(part, a, b) for part, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch.column("block")[i].as_py()] * len(own), pa.int64()),
+                     pa.array([part for part, _, _ in own], pa.int64()),
+                     pa.array([_short(keys[a:b], part, parts) for part, a, b in own], pa.binary()),
+                     pa.array([_planes(held[a:b], 8) for _, a, b in own], pa.binary())],
+                    names=["block", "part", "keys", "held"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys = [_from_planes(x, 6) for x in asked.column("keys").to_pylist()]
+        held = np.concatenate([_from_planes(x, 8) for x in asked.column("held").to_pylist()])
+        ends = np.cumsum([len(x) for x in keys])
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.zeros(len(distinct), np.int64)
+        np.add.at(total, at, held.astype(np.int64))
+        words = int(((distinct & U64(1) == 1) & (total > 0)).sum())
+        return pa.table({"block": asked.column("block"), "part": asked.column("part"),
+                         "distinct": pa.array([words] + [0] * (len(keys) - 1), pa.int64()),
+                         "totals": pa.array([_planes(x, 8) for x in np.split(total[at], ends[:-1])], pa.binary())})
+
+    asked = blocks.select("block", "docs", "sizes", "words", "tokens").mapInArrow(
+        ask, "block bigint, part bigint, keys binary, held binary")
+    return materialize(asked.groupBy("part").applyInArrow(
+        answer, "block bigint, part bigint, distinct bigint, totals binary"), "ngram-counts")
+
+
+def _short(keys: np.ndarray, part: int, parts: int) -> bytes:
+    """Sorted hashes as 6 bytes each: their place in the range of the part, and whether a word."""
+    inside = keys - U64((part << 64) // parts)
+    drop = U64(max(0, ((1 << 64) // parts).bit_length() - 47))
+    return _planes(((inside >> drop) << U64(1)) | (keys & U64(1)), 6)
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
@@ -146,62 +195,37 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
     repeated ids stay as they are; an empty table gives an empty result; with
     nothing to learn from, every word is new.
     """
-    learned = docs.where(learn_from)
-    counts = materialize(_count(learned, text_column, lambda texts: token_keys(texts)[0]), "words")
-    total, distinct = (x or 0 for x in counts.agg(F.sum("held"), F.count("*")).first())
-    keys, held = _columns(counts.where(F.col("held") >= COMMON_SHARE * total))
-    if not len(keys):
-        keys, held = np.array([xxh64_intdigest(END)], np.uint64).view(np.int64), np.zeros(1, np.int64)
-    own = (held >= CLASS_SHARE * total) | (keys == np.uint64(xxh64_intdigest(END)).astype(np.int64))
-    words = Vocabulary(keys, held, np.where(own, np.cumsum(own), 0).astype(np.int32))
-    classes = int(own.sum()) + 2  # class 0 and the start mark
-
-    triples = materialize(_count(learned, text_column, _triples(words, classes)), "triples")
-    square, least = classes * classes, max(1, NGRAM_SHARE * total)
-    pairs = triples.groupBy((F.col("key") % square).alias("key")).agg(F.sum("held").alias("held"))
-    after_two = (triples.groupBy(F.floor(F.col("key") / classes).alias("key")).agg(F.sum("held").alias("held"))
-                 .where(F.col("held") >= least))
-    after_one = pairs.groupBy(F.floor(F.col("key") / classes).alias("key")).agg(F.sum("held").alias("held"))
-    singles, follow = np.zeros(classes), np.ones(classes)
-    singles[words.classes[own]] = held[own]
-    singles[0] = total - held[own].sum()
-    at, n = _columns(after_one)
-    follow[at] = n
-    # A text's first word follows one start mark; a second one adds nothing.
-    inner = F.floor(F.col("key") / classes) % classes != classes - 1
-    trie = NgramTrie.build(singles, _columns(pairs.where(F.col("held") >= least)),
-                           _columns(triples.where(F.col("held") >= least).where(inner)), follow,
-                           dict(zip(*(x.tolist() for x in _columns(after_two)))))
-    name = _send(docs, to_bytes(trie.parts | {"word_keys": words.keys, "word_held": words.held,
-                                              "word_classes": words.classes}))
-    base_whole = np.log10(total + SMOOTH * (distinct + 1))
-    other_whole = np.log10(singles[0] + SMOOTH * (distinct - int((held[own] > 0).sum()) + 1))
-
-    def run(texts: list[str]) -> list[pa.Array]:
-        model, vocabulary = _model(name)
-        tokens, sizes = token_keys(texts)
+    blocks = _blocks(docs, learn_from, id_column, text_column)
+    tokens, total = (x or 0 for x in blocks.agg(F.sum("n_tokens"), F.sum("n_learned")).first())
+    counts = _count_in_parts(blocks, max(1, -(-2 * tokens // PART_SIZE)))
+    distinct = (counts.agg(F.sum("distinct")).first()[0] or 0) - (total > 0)  # without the start mark
+    whole = total + SMOOTH * (distinct + 1)
+
+    def score(rows: pa.Table) -> pa.Table:
+        found = rows.sort_by("part").to_pylist()  # the block itself is part -1
+        grams, tokens, sizes = _grams_of(found[0])
+        totals = np.empty(len(grams.keys), np.int64)
+        totals[np.argsort(grams.keys)] = np.concatenate([_from_planes(x["totals"], 8) for x in found[1:]])
+        n = len(totals) - len(grams.pairs) - len(grams.triples)
+        single, pair, triple = np.split(totals, [n, n + len(grams.pairs)])
+        chance = (single + SMOOTH) / whole
+        # Only what was learned is listed; the rest backs off.
+        listed, place = pair > 0, np.cumsum(pair > 0) - 1
+        deep = triple > 0
+        above, last = grams.triples[deep] // n, grams.triples[deep] % n
+        trie = NgramTrie.build(chance, single, (grams.pairs[listed], pair[listed]),
+                               (place[above] * n + last, triple[deep]), STRENGTH)
+        trie = NgramTrie(memory_mapped(trie.parts))
         begins = _begins(sizes)
-        at, there = vocabulary.find(tokens)
-        kind = np.where(there, vocabulary.classes[at], 0).astype(np.int64)
-        count = np.where(there, vocabulary.held[at], 0)
-        # The logarithm of a rare word's count is added to both scores later.
-        log_count = np.where(there, np.log10(count + SMOOTH), 0.0)
-        score = model.log_chances(kind, begins) + np.where(kind == 0, log_count - other_whole, 0.0)
-        rare = tokens[~there]
-        ends = np.concatenate([[0], np.cumsum(np.add.reduceat(~there, begins, dtype=np.int64))])
-        return [pa.array(sizes), pa.array(np.add.reduceat(count > 0, begins, dtype=np.int64)),
-                pa.array(np.add.reduceat(log_count - base_whole, begins)),
-                pa.array(np.add.reduceat(score, begins)),
-                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(rare))]
-
-    schema = "n_tokens bigint, known bigint, base double, model double, rare array<bigint>"
-    scored = materialize(map_texts(docs, text_column, run, schema, [id_column])
-                         .withColumn("place", F.monotonically_increasing_id()), "scored")
-    rare = (scored.select("place", F.explode("rare").alias("key")).join(counts, "key", "left")
-            .groupBy("place").agg(F.count("held").alias("more_known"),
-                                  F.sum(F.log10(F.coalesce("held", F.lit(0)) + SMOOTH)).alias("more")))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(rare, "place", "left").select(
-        F.col(f"row.{id_column}"), "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
-        (F.col("model") + more).alias("score"))
+        return pa.table({
+            "id": pc.struct_field(rows.filter(pc.equal(rows["part"], -1))["docs"].combine_chunks().flatten(), "id"),
+            "n_tokens": sizes, "n_known": np.add.reduceat(single[tokens] > 0, begins, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(chance)[tokens], begins),
+            "score": np.add.reduceat(trie.log_chances(tokens, begins), begins)})
+
+    texts = blocks.select("block", F.lit(-1).cast("bigint").alias("part"), "docs", "sizes", "words", "tokens")
+    kind = docs.schema[id_column].dataType.simpleString()
+    scored = texts.unionByName(counts.select("block", "part", "totals"), allowMissingColumns=True).groupBy(
+        "block").applyInArrow(score, f"id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known",
+                         F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")

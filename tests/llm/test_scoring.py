@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from popsynth.llm import scoring
-from popsynth.llm.ngram_trie import EliasFano, NgramTrie, memory_mapped, to_bytes
+from popsynth.llm.ngram_trie import EliasFano, NgramTrie, memory_mapped
 
 
 def test_elias_fano_finds_and_returns_every_value():
@@ -21,36 +21,44 @@ def test_elias_fano_finds_and_returns_every_value():
     assert (EliasFano.build(np.array([], int), 9).find(np.array([1, 2])) == -1).all()
 
 
-def counted(texts, classes, least):
+def counted(texts, words):
+    """Direct counts of words, pairs and triples; the last word is the start mark."""
     singles, pairs, triples = (Counter() for _ in range(3))
     for text in texts:
-        own = [classes - 1, classes - 1, *text]
-        singles.update(text)
-        pairs.update(a * classes + b for a, b in zip(own[1:], own[2:]))
-        triples.update((a * classes + b) * classes + c for a, b, c in zip(own, own[1:], own[2:]))
-    one, two = Counter(), Counter()
-    for k, n in pairs.items():
-        one[k // classes] += n
-    for k, n in triples.items():
-        two[k // classes] += n
-    kept = [[np.array(x) for x in zip(*sorted((k, n) for k, n in c.items() if n >= least and ok(k)))]
-            for c, ok in ((pairs, lambda k: True), (triples, lambda k: k // classes % classes != classes - 1))]
-    return (np.array([singles[i] for i in range(classes)], float), *kept,
-            np.array([max(1, one[i]) for i in range(classes)], float), two)
-
-
-def test_chances_after_any_words_add_up_to_one(tmp_path):
-    draw, classes = np.random.default_rng(3), 9
-    texts = [[*draw.choice(range(1, 7), size=12, p=[.4, .2, .2, .1, .05, .05]).tolist(), 7] for _ in range(300)]
-    for least in (1, 4):
-        trie = NgramTrie.build(*counted(texts, classes, least))
-        (tmp_path / "trie").write_bytes(to_bytes(trie.parts))
-        trie = NgramTrie(memory_mapped(str(tmp_path / "trie")))
-        for before in ([], [1], [5], [1, 2], [6, 6], [3, 1]):
-            asked = np.array([x for word in range(classes) for x in (*before, word)])
-            begins = np.arange(classes) * (len(before) + 1)
-            chances = 10 ** trie.log_chances(asked, begins)[len(before)::len(before) + 1]
-            assert abs(chances.sum() - 1) < 0.02, (least, before, chances.sum())
+        own = [words - 1, *text]
+        singles.update(own)
+        pairs.update(zip(own, own[1:]))
+        triples.update(zip(own, own[1:], own[2:]))
+    return singles, pairs, triples
+
+
+def smoothed(single, singles, pairs, triples, before, word, strength):
+    """The chance of a word after a text's words so far, straight from the counts."""
+    one, two = before[-1], tuple(before[-2:])
+    chance = (pairs[one, word] + strength * single[word]) / (singles[one] + strength)
+    if len(two) == 2:
+        chance = (triples[*two, word] + strength * chance) / (pairs[two] + strength)
+    return chance
+
+
+def test_trie_gives_the_smoothed_chances_which_add_up_to_one():
+    draw, words = np.random.default_rng(3), 9
+    texts = [[*draw.choice(range(1, 7), size=12, p=[.4, .2, .2, .1, .05, .05]).tolist(), 7] for _ in range(30)]
+    singles, pairs, triples = counted(texts, words)
+    held = np.array([singles[i] for i in range(words)])
+    single = (held + .1) / (held + .1).sum()
+    pair = sorted(pairs)
+    triple = sorted((pair.index((a, b)) * words + c, n) for (a, b, c), n in triples.items())
+    trie = NgramTrie.build(single, held, (np.array([a * words + b for a, b in pair]), np.array([pairs[k] for k in pair])),
+                           tuple(np.array(x) for x in zip(*triple)), 2.0)
+    trie = NgramTrie(memory_mapped(trie.parts))
+    for before in ([], [1], [5], [1, 2], [6, 6], [3, 1], [0, 4]):
+        asked = np.array([x for word in range(words) for x in (*before, word)])
+        begins = np.arange(words) * (len(before) + 1)
+        chances = 10 ** trie.log_chances(asked, begins)[len(before)::len(before) + 1]
+        want = [smoothed(single, singles, pairs, triples, [words - 1, *before], w, 2.0) for w in range(words)]
+        assert np.allclose(chances, want, rtol=1e-3)
+        assert abs(chances.sum() - 1) < 1e-3
 
 
 def test_scores_of_odd_rows_match_direct_counts(spark, odd_docs, no_docs):
@@ -67,6 +75,27 @@ def test_scores_of_odd_rows_match_direct_counts(spark, odd_docs, no_docs):
     assert all(r["n_known"] == 0 for r in scoring.score_texts(odd_docs, F.lit(False)).collect())
 
 
+def test_scores_match_direct_counts_for_any_number_of_parts_and_blocks(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(x)}" for x in draw.zipf(1.4, 40) % 50) for _ in range(60)]
+    texts += ["w1 w2 w3"] * 20 + ["w1 w1 w1 w1", ""]
+    learned = [t.encode().split() + [b" "] for i, t in enumerate(texts) if i % 3]
+    singles, pairs, triples = counted(learned, 1)  # 0, as no word is a number here, marks the start
+    total, distinct = sum(len(t) for t in learned), len(singles) - 1
+    single = {w: (singles[w] + .1) / (total + .1 * (distinct + 1)) for t in texts for w in [*t.encode().split(), b" "]}
+
+    def score(text):
+        own = [0, *text.encode().split(), b" "]
+        return sum(log10(smoothed(single, singles, pairs, triples, own[:i], own[i], scoring.STRENGTH))
+                   for i in range(1, len(own)))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    for size in (10**6, 200):
+        monkeypatch.setattr(scoring, "PART_SIZE", size)
+        got = {r["doc_id"]: r["score"] for r in scoring.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+        assert all(isclose(got[i], score(t), rel_tol=1e-3) for i, t in enumerate(texts)), size
+
+
 def test_the_model_predicts_unseen_texts_better_than_single_words(spark):
     draw = np.random.default_rng(8)
     follows = {w: draw.choice(60, 3) for w in range(60)}
