@@ -85,19 +85,31 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
+def chance_of_at_most(rejected: int, total: int, rate: float) -> float:
+    """The chance of no more than ``rejected`` rejections among ``total``, for ``rejected <= rate * total``.
+
+    Below the mean, each term of the sum is smaller than the one above it.  So
+    the sum runs downwards and ends where terms no longer change it: after some
+    multiple of the standard deviation, not after all ``rejected`` terms.
+    """
+    term = exp(lgamma(total + 1) - lgamma(rejected + 1) - lgamma(total - rejected + 1)
+               + rejected * log(rate) + (total - rejected) * log1p(-rate))
+    chance, k = term, rejected
+    while k and term > 1e-17 * chance:
+        term *= k * (1 - rate) / ((total - k + 1) * rate)
+        chance += term
+        k -= 1
+    return chance
+
+
 def upper_bound(rejected: int, total: int, risk: float) -> float:
     """The exact upper limit of a rate: at it, so few rejections have chance ``risk``."""
     if rejected >= total:
         return 1.0
-
-    def chance(p: float) -> float:
-        return sum(exp(lgamma(total + 1) - lgamma(k + 1) - lgamma(total - k + 1)
-                       + k * log(p) + (total - k) * log1p(-p)) for k in range(rejected + 1))
-
     low, high = rejected / total, 1.0
     for _ in range(40):
         middle = (low + high) / 2
-        low, high = (middle, high) if chance(middle) > risk else (low, middle)
+        low, high = (middle, high) if chance_of_at_most(rejected, total, middle) > risk else (low, middle)
     return high
 
 
@@ -135,7 +147,9 @@ def choose_cutoffs(labelled: DataFrame, stratum: str, limit: float = 0.02,
             passed = tuple(slice(0, n - s) for n, s in zip(shape, setting))
             bad, good = (int(table[q].sum() - table[q][passed].sum()) for q in (0, 1))
             total = int(table[1].sum())
-            if bad > best[0] and total and good <= limit * total and upper_bound(good, total, each) <= limit:
+            # The upper bound is within the limit just if so few rejections are that unlikely at the limit.
+            if (bad > best[0] and total and good <= limit * total
+                    and chance_of_at_most(good, total, limit) <= each):
                 best = (bad, setting)
         chosen[name] = {r: RULES[r][1][s] for r, s in zip(RULES, best[1])}
     return chosen

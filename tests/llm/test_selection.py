@@ -1,7 +1,7 @@
 """Quality rules, languages, shards, dialogues and licences on small made-up rows."""
 
 import random
-from math import comb
+from math import comb, isclose
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +28,16 @@ def test_measures_match_their_definition():
         assert quality.measure(text) == plain_measures(text), text
 
 
+def test_chance_of_few_rejections_is_exact_and_quick_for_many_labels():
+    for rejected, total, rate in ((0, 9, .02), (3, 200, .02), (19, 1000, .02), (40, 90, .5), (7, 8, .99)):
+        want = sum(comb(total, k) * rate ** k * (1 - rate) ** (total - k) for k in range(rejected + 1))
+        assert isclose(quality.chance_of_at_most(rejected, total, rate), want, rel_tol=1e-9)
+    # Near the mean of a billion labels, the normal law holds: one standard deviation below it.
+    total, rate = 10 ** 9, .02
+    below = int(total * rate - (total * rate * (1 - rate)) ** .5)
+    assert isclose(quality.chance_of_at_most(below, total, rate), 0.158655, rel_tol=1e-3)
+
+
 def test_upper_bound_is_the_exact_binomial_limit():
     for rejected, total, risk in ((0, 50, .05), (3, 200, .001), (10, 40, .01)):
         p = quality.upper_bound(rejected, total, risk)
