@@ -1,8 +1,8 @@
-"""Connected components of a table of links, by joins and grouped minima."""
+"""Connected components of a table of links, by minima around each node."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popsynth.session import materialize
@@ -10,8 +10,7 @@ from popsynth.session import materialize
 
 def _neighbour_minimum(links: DataFrame) -> DataFrame:
     """Each link (node, other) with the smallest node next to ``node``."""
-    least = materialize(links.groupBy("node").agg(F.min("other").alias("least")), "least")
-    return links.join(least, "node")
+    return links.withColumn("least", F.min("other").over(Window.partitionBy("node")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -36,8 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type; loops, repeats and nulls
     are ignored.  Returns (node, root) for every node that has a link and is
     not its own root.  Alternating star steps at least halve the depth of each
-    component, so a few rounds do, and no step gathers a node's neighbours in
-    one place.  Each round is written to the shared folder.
+    component, so a few rounds do, and no step holds a node's neighbours in
+    memory.  Each round is one job, written to the shared folder.
     """
     a, b = links.columns
     links = materialize(

@@ -90,6 +90,15 @@ def _keyed(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
             .withColumn("value", F.col("bits").bitwiseAND(F.col("mask"))))
 
 
+def _sorted_join(df: DataFrame) -> DataFrame:
+    """Join ``df`` by sorting both sides.
+
+    A table that grows with the texts stays small on disk for long, and would be
+    sent through the driver to every executor.
+    """
+    return df.hint("merge")
+
+
 def _close(a: Column, b: Column, max_distance: int) -> Column:
     return F.bit_count(a.bitwiseXOR(b)) <= max_distance
 
@@ -103,17 +112,17 @@ def _star_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     key = ["mask", "value"]
     keyed = _keyed(distinct, whole_masks(max_distance))
     shared = keyed.groupBy(*key).count().where("count > 1")
-    met = materialize(keyed.join(shared, key), "shared")
+    met = materialize(keyed.join(_sorted_join(shared), key), "shared")
     sharing = met.groupBy("bits").agg(F.sum("count").alias("weight"))
-    typical = (met.join(sharing, "bits").groupBy(*key)
+    typical = (met.join(_sorted_join(sharing), "bits").groupBy(*key)
                .agg(F.max(F.struct("weight", "bits"))["bits"].alias("typical")))
-    return (met.join(typical, key).where(F.col("bits") != F.col("typical"))
+    return (met.join(_sorted_join(typical), key).where(F.col("bits") != F.col("typical"))
             .where(_close(F.col("bits"), F.col("typical"), max_distance)).select("bits", "typical"))
 
 
 def _links_between(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
     """Roots of different groups that have linked members under an equal key."""
-    a, b = left.alias("a"), right.alias("b")
+    a, b = left.alias("a"), _sorted_join(right).alias("b")
     return (a.join(b, (F.col("a.mask") == F.col("b.mask")) & (F.col("a.value") == F.col("b.value"))
                    & (F.col("a.root") != F.col("b.root"))
                    & _close(F.col("a.bits"), F.col("b.bits"), max_distance))
@@ -125,8 +134,8 @@ def _groups(distinct: DataFrame, max_distance: int) -> DataFrame:
     near = connected_components(_star_links(distinct, max_distance))
     large = near.groupBy("root").count().where(F.col("count") >= LARGE).select("root", F.lit(True).alias("large"))
     marked = materialize(
-        distinct.join(near, distinct["bits"] == near["node"], "left")
-        .select("bits", F.coalesce("root", "bits").alias("root")).join(large, "root", "left")
+        distinct.join(_sorted_join(near), distinct["bits"] == near["node"], "left")
+        .select("bits", F.coalesce("root", "bits").alias("root")).join(_sorted_join(large), "root", "left")
         .select("bits", "root", F.coalesce("large", F.lit(False)).alias("large")), "marked")
 
     keyed = _keyed(marked, wildcard_masks(max_distance))
@@ -138,11 +147,11 @@ def _groups(distinct: DataFrame, max_distance: int) -> DataFrame:
     most = (crowd.groupBy(*key, "root").count().groupBy(*key)
             .agg(F.max(F.struct("count", "root"))["root"].alias("most"), F.count("*").alias("groups"))
             .where("groups > 1").drop("groups"))
-    met = materialize(crowd.join(most, key), "met")
+    met = materialize(crowd.join(_sorted_join(most), key), "met")
     late = late.union(_links_between(met.where("root != most"), met, max_distance))
 
     merged = connected_components(late)
-    return marked.join(merged, marked["root"] == merged["node"], "left").select(
+    return marked.join(_sorted_join(merged), marked["root"] == merged["node"], "left").select(
         "bits", F.coalesce(merged["root"], marked["root"]).alias("root"))
 
 
@@ -159,10 +168,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int =
     """
     marked = materialize(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
     distinct = materialize(marked.groupBy("bits").agg(F.min(id_column).alias("least_id")), "distinct")
-    named = distinct.join(_groups(distinct.select("bits"), max_distance), "bits")
+    named = distinct.join(_sorted_join(_groups(distinct.select("bits"), max_distance)), "bits")
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    names = materialize(named.join(least, "root").select("bits", "component_id"), "names")
-    return marked.join(names, "bits").select(id_column, "bits", "component_id")
+    names = materialize(named.join(_sorted_join(least), "root").select("bits", "component_id"), "names")
+    return marked.join(_sorted_join(names), "bits").select(id_column, "bits", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_distance: int = 4,

@@ -6,8 +6,9 @@ from itertools import combinations
 import xxhash
 from pyspark.sql import functions as F
 
-from popsynth.llm import minhash, simhash
+from popsynth.llm import components, minhash, simhash
 from popsynth.llm.components import connected_components
+from popsynth.session import materialize
 
 
 def plain_simhash(text, n=4):
@@ -73,6 +74,20 @@ def test_crowded_groups_lose_no_link(spark, monkeypatch):
     assert len({(r["root"], want[r["bits"]]) for r in found}) == len(set(want.values())) == len({r["root"] for r in found})
 
 
+def test_no_table_of_texts_goes_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(simhash, "materialize", noted)
+    monkeypatch.setattr(components, "materialize", noted)
+    docs = spark.range(60).selectExpr("id doc_id", "concat('made up text of number ', id div 3) text")
+    plans.append(simhash.near_duplicate_groups(docs)._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 5 and not [p for p in plans if "Broadcast" in p]
+
+
 def test_one_of_each_group_stays(spark, odd_docs, no_docs):
     kept = simhash.keep_one_per_group(odd_docs)
     assert kept.columns == odd_docs.columns
