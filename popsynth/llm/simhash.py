@@ -189,6 +189,6 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_distance: int = 4,
     same = docs[id_column] == kept["kept_id"]
     # The kept ids grow with the documents, so they are shuffled at every size.
     single = docs.join(kept.where(kept["kept_rows"] == 1).hint("shuffle_hash"), same, "left_semi")
-    repeated = docs.join(kept.where(kept["kept_rows"] > 1), same, "left_semi")
+    repeated = docs.join(_sorted_join(kept.where(kept["kept_rows"] > 1)), same, "left_semi")
     return (single.union(repeated.dropDuplicates([id_column, text_column]))
             .union(docs.where(docs[id_column].isNull())))

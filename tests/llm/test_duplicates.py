@@ -84,7 +84,7 @@ def test_no_table_of_texts_goes_through_the_driver(spark, monkeypatch):
     monkeypatch.setattr(simhash, "materialize", noted)
     monkeypatch.setattr(components, "materialize", noted)
     docs = spark.range(60).selectExpr("id doc_id", "concat('made up text of number ', id div 3) text")
-    plans.append(simhash.near_duplicate_groups(docs)._jdf.queryExecution().executedPlan().toString())
+    plans.append(simhash.keep_one_per_group(docs)._jdf.queryExecution().executedPlan().toString())
     assert len(plans) > 5 and not [p for p in plans if "Broadcast" in p]
 
 
