@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from popsynth.plans import distributions as dist_mod
 from popsynth.plans import population, requests, summary, taxes
 from popsynth.schemas import REQUEST_SCHEMA
+from popsynth.session import materialize
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +156,18 @@ def test_every_member_is_on_one_tax_return(generated):
     returns = taxes.tax_returns(pop.households, pop.persons).toPandas()
     filed = sorted((r.household_id, m["member_idx"]) for r in returns.itertuples() for m in r.members)
     assert filed == sorted(map(tuple, pop.persons.select("household_id", "member_idx").collect()))
+
+
+def test_adults_read_households_drawn_once_and_small_tables(spark, dists, monkeypatch):
+    stored = []
+
+    def noted(df, name):
+        stored.append(df.columns)
+        return materialize(df, name)
+
+    monkeypatch.setattr(population, "materialize", noted)
+    made = population.Generation(population.vintage_requests(dists, count=2), dists)
+    plan = made.stage("adults")._jdf.queryExecution().analyzed().toString()
+    assert len(stored) == 1 and {"household_id", "hh_age", "hh_sex"} <= set(stored[0])
+    assert "_pcdf" not in plan  # the cells that patterns are drawn from
+    assert dists.get("household_patterns").rdd.getNumPartitions() == dist_mod.PARTITIONS
