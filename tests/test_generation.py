@@ -4,6 +4,8 @@ range, and the same request always gives the same households."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,3 +173,14 @@ def test_adults_read_households_drawn_once_and_small_tables(spark, dists, monkey
     assert len(stored) == 1 and {"household_id", "hh_age", "hh_sex"} <= set(stored[0])
     assert "_pcdf" not in plan  # the cells that patterns are drawn from
     assert dists.get("household_patterns").rdd.getNumPartitions() == dist_mod.PARTITIONS
+
+
+@pytest.mark.parametrize("stage", ["householder_age", "adults", "children", "public_assistance", "deductions"])
+def test_generated_code_is_short_enough_to_be_compiled(spark, generated, capsys, stage):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows its final code
+    try:
+        generated[1].stages[stage].explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8_000  # the JVM interprets longer methods
