@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from popsynth.plans import distributions as dist_mod
 from popsynth.plans import population, requests, summary, taxes
 from popsynth.schemas import REQUEST_SCHEMA
-from popsynth.session import materialize
+from popsynth.session import materialize, materialize_grouped
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +112,22 @@ def test_nesting_keeps_every_person(generated):
         assert len(idx) == row["adult_count"] + row["child_count"]
 
 
+def test_members_meet_their_household_without_a_shuffle(generated):
+    _, pop = generated
+    for df in (summary.nest_households(pop.households, pop.persons), taxes.tax_returns(pop.households, pop.persons),
+               pop.stages["public_assistance"].select("*"), pop.stages["deductions"].select("*")):
+        assert "hashpartitioning(household_id" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grouped_rows_are_whole_and_leave_no_table_behind(spark):
+    rows = spark.range(100).select("id", F.when(F.col("id") % 7 > 0, F.col("id") % 7).alias("key"))
+    before = spark.catalog.listTables()
+    stored = materialize_grouped(materialize_grouped(rows, "test-rows", "key", 3), "test-rows", "key", 3)
+    assert sorted(stored.collect(), key=str) == sorted(rows.collect(), key=str)
+    assert len(stored.inputFiles()) <= 3
+    assert spark.catalog.listTables() == before
+
+
 def test_same_request_same_households(spark, dists, vintage):
     state, year = vintage
     rows = [(9, state, year, None, 30, None, None, 11, None)]
