@@ -200,3 +200,8 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, generated, capsys,
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8_000  # the JVM interprets longer methods
+
+
+def test_persons_of_the_survey_meet_their_unit_without_a_shuffle(dists):
+    plan = dists._src["household_patterns"]()._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(state_code" in plan and "hashpartitioning(SERIALNO" not in plan
