@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from popsynth.operators.steps import carrying, unloaded
 from popsynth.plans import distributions as dist_mod
 from popsynth.plans import population, requests, summary, taxes
 from popsynth.schemas import REQUEST_SCHEMA
@@ -205,3 +206,12 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, generated, capsys,
 def test_persons_of_the_survey_meet_their_unit_without_a_shuffle(dists):
     plan = dists._src["household_patterns"]()._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(state_code" in plan and "hashpartitioning(SERIALNO" not in plan
+
+
+def test_columns_carried_past_a_chain_of_steps_come_back(spark):
+    rows = spark.createDataFrame([(1, "a", None, 2.0)], "id int, name string, note string, x double")
+    packed = carrying(rows, ["id", "x"])
+    assert packed.columns[:2] == ["id", "x"] and len(packed.columns) == 3
+    out = unloaded(packed.withColumn("y", F.col("x") * 2), rows.columns)
+    assert out.columns == ["id", "name", "note", "x", "y"]
+    assert out.collect() == [(1, "a", None, 2.0, 4.0)]
